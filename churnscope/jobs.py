@@ -11,11 +11,21 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from churnscope.operators import changes, profile, quality, sketches
 from churnscope.operators.cleaning import add_features, clean
+from churnscope.plans import dashboard as dashboard_plan
+from churnscope.plans import refresh as refresh_plan
 from churnscope.plans import reports
 from churnscope.plans.star import Star, build_star
+from churnscope.session import run_dir
+from churnscope.sources import csv_lines, warehouse
+from churnscope.sources.tables import write_table
+
+log = logging.getLogger(__name__)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -186,3 +196,173 @@ def churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview_rows(gold_rows(spark, data_dir))
+
+
+# Layer builds ------------------------------------------------------------------
+
+def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver and its quarantine under a fresh run folder; return stored silver."""
+    p = refresh_plan.layer_paths(run_dir(spark, "silver_build"))
+    refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
+    return spark.read.parquet(p["silver"])
+
+
+def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = refresh_plan.layer_paths(run_dir(spark, "gold_build"))
+    refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
+    refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
+    return spark.read.parquet(p["gold"])
+
+
+def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = refresh_plan.layer_paths(run_dir(spark, "staging_view"))
+    refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
+    export = refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
+    return refresh_plan.publish_staging(export)
+
+
+def _stored_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = f"{run_dir(spark, name)}/{name}"
+    write_table(star(spark, data_dir).tables()[name], path)
+    return spark.read.parquet(path)
+
+
+def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored_dimension(spark, data_dir, "dim_customer")
+
+
+def dim_contract_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored_dimension(spark, data_dir, "dim_contract")
+
+
+def dim_payment_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored_dimension(spark, data_dir, "dim_payment")
+
+
+def _refreshed(spark: SparkSession, data_dir: str, label: str) -> refresh_plan.Refreshed:
+    return refresh_plan.refresh(extract(spark, data_dir), run_dir(spark, label))
+
+
+def fact_churn_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    done = _refreshed(spark, data_dir, "fact_churn_build")
+    return spark.read.parquet(done.paths["fact_churn"])
+
+
+def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _refreshed(spark, data_dir, "star_refresh").row_counts
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _refreshed(spark, data_dir, "quality_report").quality
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create typed layer tables if absent and load the gold export into gold by name."""
+    root = run_dir(spark, "warehouse_load")
+    p = refresh_plan.layer_paths(f"{root}/layers")
+    refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
+    export = refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
+    names = warehouse.create_layers(spark, f"{root}/warehouse")
+    warehouse.load_by_name(spark, names["gold"], export)
+    return spark.table(names["gold"])
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.layer_row_counts(extract(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_profile(extract(spark, data_dir))
+
+
+def rejected_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean(extract(spark, data_dir)).rejected
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard_plan.dashboard(star(spark, data_dir))
+
+
+# Data-quality checks -----------------------------------------------------------
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(star(spark, data_dir).stg, "customer_id").select(
+        "customer_id", "n_records")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(star(spark, data_dir).fact, "monthly_charges")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(star(spark, data_dir).stg, "churn_flag", (0, 1))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star(spark, data_dir)
+    return quality.check_relationships(s.fact, "payment_key", s.dim_payment, "payment_key",
+                                       s.rows.get("dim_payment"))
+
+
+def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.duplicate_ids(extract(spark, data_dir))
+
+
+# Approximate figures -------------------------------------------------------------
+
+def approx_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_customers(silver_rows(spark, data_dir))
+
+
+def charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.charge_quantiles(silver_rows(spark, data_dir))
+
+
+# CSV export lines ----------------------------------------------------------------
+
+def _landed(spark: SparkSession, data_dir: str) -> csv_lines.Landed:
+    return csv_lines.land(read_input(spark, data_dir, "extract_lines"))
+
+
+def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the export lines as text; write the landing table and both quarantines."""
+    root = run_dir(spark, "landing_load")
+    landed = _landed(spark, data_dir)
+    write_table(landed.line_errors, f"{root}/csv_line_errors")
+    write_table(landed.file_errors, f"{root}/csv_file_errors")
+    write_table(landed.rows, f"{root}/landing")
+    return spark.read.parquet(f"{root}/landing")
+
+
+def csv_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _landed(spark, data_dir).line_errors
+
+
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the export lines into the typed bronze table (replaced each run)."""
+    root = run_dir(spark, "bronze_load")
+    typed = csv_lines.type_extract(_landed(spark, data_dir).rows)
+    write_table(typed.rows, f"{root}/bronze")
+    write_table(typed.rejected, f"{root}/bronze_rejected")
+    bronze = spark.read.parquet(f"{root}/bronze")
+    log.info("bronze: %d rows, %d columns, %d rejected lines", bronze.count(),
+             len(bronze.columns), spark.read.parquet(f"{root}/bronze_rejected").count())
+    return bronze
+
+
+# Change feed ---------------------------------------------------------------------
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "subscriber_changes")
+
+
+def change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.change_log(_changes(spark, data_dir))
+
+
+def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.contract_transitions(_changes(spark, data_dir))
+
+
+def change_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.lag_summary(_changes(spark, data_dir))
