@@ -238,3 +238,89 @@ r AS (SELECT contract, n, c, L, {rate_sql('c', 'n', 1)} AS churn_pct,
 SELECT contract, n AS total, c AS churned, churn_pct, CAST(round(L, 0) AS DOUBLE) AS monthly_lost,
        CAST(CAST(churn_pct AS DECIMAL(10,1)) - CAST(overall_pct AS DECIMAL(10,1)) AS DOUBLE)
          AS delta_pp FROM r"""
+
+SILVER_BUILD_SQL = "WITH " + SILVER_SQL + " SELECT * FROM silver"
+
+GOLD_BUILD_SQL = "WITH " + SILVER_SQL + "," + GOLD_SQL + " SELECT * FROM gold"
+
+STAGING_VIEW_SQL = GOLD_BUILD_SQL
+
+DIM_CUSTOMER_BUILD_SQL = STAR_CTES + " SELECT * FROM dim_customer"
+DIM_CONTRACT_BUILD_SQL = STAR_CTES + " SELECT * FROM dim_contract"
+DIM_PAYMENT_BUILD_SQL = STAR_CTES + " SELECT * FROM dim_payment"
+FACT_CHURN_BUILD_SQL = STAR_CTES + " SELECT * FROM fact"
+
+REJECTED_CHARGES_SQL = """
+SELECT customerID AS customer_id, TotalCharges AS total_charges_text
+FROM subscriber_extract
+WHERE TotalCharges IS NOT NULL AND trim(TotalCharges, ' ') <> ''
+  AND lower(trim(TotalCharges, ' ')) <> 'nan'
+  AND NOT regexp_full_match(trim(TotalCharges, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"""
+
+LAYER_ROW_COUNTS_SQL = "WITH " + SILVER_SQL + "," + GOLD_SQL + """
+SELECT 'BRONZE' AS layer, CAST(count(*) AS BIGINT) AS rows FROM subscriber_extract
+UNION ALL SELECT 'SILVER', CAST(count(*) AS BIGINT) FROM silver
+UNION ALL SELECT 'GOLD', CAST(count(*) AS BIGINT) FROM gold"""
+
+CHECK_UNIQUE_SQL = STAR_CTES + """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS n_records FROM gold
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"""
+
+CHECK_NOT_NULL_SQL = STAR_CTES + " SELECT * FROM fact WHERE monthly_charges IS NULL"
+
+CHECK_ACCEPTED_VALUES_SQL = STAR_CTES + """
+SELECT churn_flag AS value_field, CAST(count(*) AS BIGINT) AS n_records FROM gold
+WHERE churn_flag IS NOT NULL AND churn_flag NOT IN (0, 1) GROUP BY churn_flag"""
+
+CHECK_RELATIONSHIPS_SQL = STAR_CTES + """
+SELECT f.* FROM fact f WHERE f.payment_key IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_payment p WHERE p.payment_key = f.payment_key)"""
+
+CHURN_BY_ATTRIBUTE_SQL = STAR_CTES + f""", attrs AS (
+  SELECT churn_flag, gender, senior_citizen, partner, dependents, phone_service,
+         multiple_lines, internet_service, online_security, online_backup,
+         device_protection, tech_support, streaming_tv, streaming_movies, contract,
+         paperless_billing, payment_method, tenure_bucket FROM gold),
+long AS (
+  SELECT * FROM attrs UNPIVOT INCLUDE NULLS (value FOR attribute IN (
+    gender, senior_citizen, partner, dependents, phone_service, multiple_lines, internet_service,
+    online_security, online_backup, device_protection, tech_support, streaming_tv,
+    streaming_movies, contract, paperless_billing, payment_method, tenure_bucket))),
+g AS (SELECT attribute, value, count(*) AS n, sum(churn_flag) AS c FROM long GROUP BY ALL)
+SELECT attribute, value, CAST(n AS BIGINT) AS customers, CAST(c AS BIGINT) AS churned,
+       {rate_sql('c', 'n', 2)} AS churn_rate_pct FROM g"""
+
+CHURN_BY_DEMOGRAPHICS_SQL = STAR_CTES + f""", j AS (
+  SELECT d.gender, d.senior_citizen, f.churn_flag FROM fact f JOIN dim_customer d USING (customer_key)),
+g AS (
+  SELECT 'gender' AS dimension, gender AS value, count(*) AS n, sum(churn_flag) AS c
+  FROM j GROUP BY gender
+  UNION ALL
+  SELECT 'senior_citizen', senior_citizen, count(*), sum(churn_flag) FROM j GROUP BY senior_citizen)
+SELECT dimension, value, CAST(n AS BIGINT) AS customers, CAST(c AS BIGINT) AS churned,
+       {rate_sql('c', 'n', 2)} AS churn_rate_pct FROM g"""
+
+AUTOPAY_COMPARISON_SQL = STAR_CTES + f""", j AS (
+  SELECT p.payment_method AS m, f.churn_flag FROM fact f JOIN dim_payment p USING (payment_key)),
+s AS (
+  SELECT CAST(count(*) FILTER (WHERE m = 'Electronic check') AS BIGINT) AS en,
+         CAST(coalesce(sum(churn_flag) FILTER (WHERE m = 'Electronic check'), 0) AS BIGINT) AS ec,
+         CAST(count(*) FILTER (WHERE m LIKE '%(automatic)') AS BIGINT) AS an,
+         CAST(coalesce(sum(churn_flag) FILTER (WHERE m LIKE '%(automatic)'), 0) AS BIGINT) AS ac
+  FROM j)
+SELECT en AS e_customers, ec AS e_churned, {rate_sql('ec', 'en', 1)} AS e_rate_pct,
+       an AS a_customers, ac AS a_churned, {rate_sql('ac', 'an', 1)} AS a_rate_pct,
+       CASE WHEN an = 0 OR ac = 0 OR en = 0 THEN NULL
+            ELSE CAST((2 * CAST(ec AS HUGEINT) * an * 100 + CAST(en AS HUGEINT) * ac)
+                      // (2 * CAST(en AS HUGEINT) * ac) AS DOUBLE) / 100 END AS ratio
+FROM s"""
+
+DUPLICATE_ID_REPORT_SQL = """
+WITH r AS (SELECT customerID, count(*) AS n FROM subscriber_extract GROUP BY customerID HAVING count(*) > 1),
+d AS (SELECT customerID, count(*) AS k FROM (SELECT DISTINCT * FROM subscriber_extract) GROUP BY customerID),
+v AS (SELECT customerID, count(*) AS k FROM (SELECT DISTINCT customerID, gender, SeniorCitizen,
+        Partner, Dependents FROM subscriber_extract) GROUP BY customerID)
+SELECT r.customerID AS customer_id, CAST(r.n AS BIGINT) AS rows, CAST(d.k AS BIGINT) AS distinct_rows,
+       CAST(v.k AS BIGINT) AS demographic_variants
+FROM r JOIN d USING (customerID) JOIN v USING (customerID)"""
+
