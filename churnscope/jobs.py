@@ -24,6 +24,7 @@ from churnscope.plans.star import Star, build_star
 from churnscope.session import run_dir
 from churnscope.sources import csv_lines, warehouse
 from churnscope.sources.tables import write_table
+from churnscope.streaming import merge, weekly
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching the table's file or folder; a stream source needs a pattern, not a file."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -366,3 +373,36 @@ def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.lag_summary(_changes(spark, data_dir))
+
+
+# Streams over the change feed -----------------------------------------------------
+
+def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed read as a stream of Parquet files."""
+    source = read_input(spark, data_dir, "subscriber_changes")
+    return spark.readStream.schema(source.schema).parquet(table_glob(data_dir, "subscriber_changes"))
+
+
+def weekly_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "weekly_churn_events")
+    query = weekly.start_weekly(change_stream(spark, data_dir), f"{root}/weekly",
+                                f"{root}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/weekly")
+
+
+def _merged(spark: SparkSession, data_dir: str, label: str) -> str:
+    root = run_dir(spark, label)
+    table = f"{root}/subscribers"
+    merge.initialize(silver_rows(spark, data_dir), table)
+    query = merge.start_merge(change_stream(spark, data_dir), table, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return table
+
+
+def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.current(spark, _merged(spark, data_dir, "subscriber_upsert"))
+
+
+def live_churn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.live_kpis(spark, _merged(spark, data_dir, "live_churn_kpis"))

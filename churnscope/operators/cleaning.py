@@ -27,7 +27,7 @@ class Cleaned:
     rejected: DataFrame
 
 
-def _silver_projection() -> list:
+def silver_projection() -> list:
     out = []
     for raw in EXTRACT_COLUMNS:
         name = SILVER_NAMES[raw]
@@ -47,7 +47,7 @@ def _silver_projection() -> list:
 def clean(extract: DataFrame) -> Cleaned:
     """Split a typed extract into silver rows and malformed-total quarantine rows."""
     tagged = extract.withColumn(_STATUS, total_charge_status(F.col("TotalCharges")))
-    silver = tagged.where(F.col(_STATUS) == "ok").select(*_silver_projection())
+    silver = tagged.where(F.col(_STATUS) == "ok").select(*silver_projection())
     rejected = tagged.where(F.col(_STATUS) == "malformed").select(
         F.col("customerID").alias("customer_id"),
         F.col("TotalCharges").cast("string").alias("total_charges_text"))

@@ -23,17 +23,22 @@ _EXTRACT_RENAMES = """
     CAST(trim(TotalCharges, ' ') AS DECIMAL(12,2)) AS total_charges,
     Churn AS churn"""
 
-SILVER_SQL = f"""
+def silver_cte(source: str = "subscriber_extract") -> str:
+    """``silver AS (...)``: the silver rules applied to an extract-shaped table."""
+    return f"""
 silver AS (
   SELECT customer_id, gender, senior_citizen, partner, dependents, tenure, phone_service,
          multiple_lines, internet_service, online_security, online_backup, device_protection,
          tech_support, streaming_tv, streaming_movies, contract, paperless_billing,
          payment_method, CAST(mc_raw AS DECIMAL(12,2)) AS monthly_charges, total_charges, churn
   FROM (SELECT {_EXTRACT_RENAMES}
-        FROM subscriber_extract
+        FROM {source}
         WHERE regexp_full_match(trim(TotalCharges, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))
 )"""
 
+
+SILVER_SQL = silver_cte()
+
 GOLD_SQL = """
 gold AS (
   SELECT *,
