@@ -15,7 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import changes, profile, quality, sketches
+from churnscope.operators import changes, model, profile, quality, sketches
 from churnscope.operators.cleaning import add_features, clean
 from churnscope.plans import dashboard as dashboard_plan
 from churnscope.plans import refresh as refresh_plan
@@ -406,3 +406,9 @@ def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_churn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.live_kpis(spark, _merged(spark, data_dir, "live_churn_kpis"))
+
+
+def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the churn model on all gold rows and score every row."""
+    gold = gold_rows(spark, data_dir)
+    return model.score(model.train(gold), gold)
