@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnscope.schemas import EXTRACT_COLUMNS
 from churnscope.sources.csv_lines import land
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
-OUTPUTS = ("landing", "csv_line_errors", "csv_file_errors")
+# Schemas of the landed outputs, so an output with no rows yet still reads back.
+OUTPUT_SCHEMAS = {
+    "landing": ", ".join(f"{c} string" for c in EXTRACT_COLUMNS) + ", file_name string, line_no bigint",
+    "csv_line_errors": "file_name string, line_no bigint, line string, field_count int, reason string",
+    "csv_file_errors": "file_name string, line_no bigint, line string, reason string",
+}
 
 
 def _append(df: DataFrame, path: str, batch_id: int) -> None:
@@ -44,4 +50,5 @@ def start_landing(spark: SparkSession, source: str, out_root: str, checkpoint: s
 
 def landed_table(spark: SparkSession, out_root: str, name: str = "landing") -> DataFrame:
     """A landed output with the batch column removed (empty schema if nothing landed yet)."""
-    return spark.read.parquet(f"{out_root}/{name}").drop("_batch")
+    schema = OUTPUT_SCHEMAS[name] + ", _batch bigint"
+    return spark.read.schema(schema).parquet(f"{out_root}/{name}").drop("_batch")
