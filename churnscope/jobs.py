@@ -230,7 +230,7 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{run_dir(spark, name)}/{name}"
-    write_table(star(spark, data_dir).tables()[name], path)
+    write_table(getattr(star(spark, data_dir), name), path)
     return spark.read.parquet(path)
 
 

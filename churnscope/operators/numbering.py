@@ -1,23 +1,27 @@
 """Dense 1..N numbering of a DataFrame in a total order, without a single partition.
 
 ``row_number()`` over a window with no partition moves every row into one
-task. Here rows are range-partitioned on the sort key, sorted inside each
-partition and checkpointed to the shared folder, which fixes the sampled
-range bounds and each row's place in its partition. Per-partition counts
-(one row per partition) give running offsets, and a row's key is its
-partition's offset plus its place in the partition.
+task, so it is used only after a count has shown the input is small. Larger
+inputs are range-partitioned on the sort key, sorted inside each partition
+and checkpointed to the shared folder, which fixes the sampled range bounds
+and each row's place in its partition. Per-partition counts (one row per
+partition) give running offsets, and a row's key is its partition's offset
+plus its place in the partition.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.session import shared_dir
 
 _PART, _ROW, _OFFSET = "_nb_part", "_nb_row", "_nb_offset"
+SMALL_ROWS_CONF = "churnscope.numberInOneTaskMaxRows"
+DEFAULT_SMALL_ROWS = 100_000
 
 
 @dataclass
@@ -39,14 +43,24 @@ def dense_number(df: DataFrame, order: list[str | Column], key: str,
     distinct rows ordered by all their columns. The key column comes first.
     """
     spark = df.sparkSession
+    sort = _sort_exprs(order)
+    cols = [key] + [c for c in df.columns if c != key]
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = staged.count()
+    small = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
+    if rows <= small and partitions is None:
+        # Proven small: one ordered window over the cached rows is cheaper than a
+        # checkpoint, and the rows stay cached (bounded by the same limit).
+        numbered = staged.withColumn(key, F.row_number().over(Window.orderBy(*sort)).cast("long"))
+        return Numbered(numbered.select(*cols), rows)
     shared_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = _sort_exprs(order)
-    placed = (df.repartitionByRange(n_parts, *sort)
+    placed = (staged.repartitionByRange(n_parts, *sort)
               .sortWithinPartitions(*sort)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_ROW, F.monotonically_increasing_id()))
     placed = placed.checkpoint(eager=True)
+    staged.unpersist()
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to collect.
@@ -58,5 +72,4 @@ def dense_number(df: DataFrame, order: list[str | Column], key: str,
     place_in_part = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
     numbered = (placed.join(F.broadcast(offset_df), _PART)
                 .withColumn(key, (F.col(_OFFSET) + place_in_part + 1).cast("long")))
-    cols = [key] + [c for c in df.columns if c != key]
     return Numbered(numbered.select(*cols), total)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.operators.cleaning import add_features, clean
@@ -44,12 +44,11 @@ def layer_paths(root: str) -> dict[str, str]:
 
 def build_silver(extract: DataFrame, silver_path: str, quarantine_path: str) -> dict:
     """Write silver and its quarantine; return the row counts before and after cleaning."""
-    obs = Observation("silver_build")
-    cleaned = clean(extract.observe(obs, F.count(F.lit(1)).alias("rows_in")))
+    cleaned = clean(extract)
     write_table(cleaned.silver, silver_path)
     write_table(cleaned.rejected, quarantine_path)
     spark = extract.sparkSession
-    counts = {"rows_in": obs.get["rows_in"],
+    counts = {"rows_in": extract.count(),
               "rows_out": spark.read.parquet(silver_path).count(),
               "quarantined": spark.read.parquet(quarantine_path).count()}
     log.info("silver: %s", counts)
@@ -80,7 +79,7 @@ def refresh(extract: DataFrame, root: str) -> Refreshed:
     stg = publish_staging(export)
     star = build_star(stg)
     for name in ("dim_customer", "dim_contract", "dim_payment"):
-        write_table(star.tables()[name], p[name])
+        write_table(getattr(star, name), p[name])
     # The fact reads the stored dimensions, so both hold the same keys.
     stored = {n: spark.read.parquet(p[n]) for n in ("dim_customer", "dim_contract", "dim_payment")}
     fact = fact_churn(stg, stored["dim_customer"],

@@ -32,13 +32,13 @@ def _by(star: Star, by: str) -> DataFrame:
 # Headline figures -----------------------------------------------------------
 
 def churn_overall(star: Star) -> DataFrame:
-    return summarize(star.fact).select(
+    return summarize(star.measure_fact).select(
         F.col(N).alias("total_customers"), F.col(C).alias("churned_customers"),
         rate(2).alias("churn_rate_pct"))
 
 
 def revenue_at_risk(star: Star) -> DataFrame:
-    agg = star.fact.agg(F.sum("revenue_lost").alias(L),
+    agg = star.measure_fact.agg(F.sum("revenue_lost").alias(L),
                         F.sum("monthly_charges").alias("charges"),
                         F.count("monthly_charges").alias("charged"))
     return agg.select(lost(2).alias("total_revenue_lost"),
@@ -47,13 +47,13 @@ def revenue_at_risk(star: Star) -> DataFrame:
 
 
 def kpi_summary(star: Star) -> DataFrame:
-    return summarize(star.fact).select(
+    return summarize(star.measure_fact).select(
         F.col(N).alias("total"), F.col(C).alias("churned"), rate(1).alias("churn_pct"),
         lost(0).alias("monthly_lost"), lost(0, 12).alias("annual_lost"))
 
 
 def churned_vs_retained(star: Star) -> DataFrame:
-    s = summarize(star.fact)
+    s = summarize(star.measure_fact)
     churned, retained = F.col(C), F.col(N) - F.col(C)
     total = churned + retained
     return s.select(churned.alias("churned"), retained.alias("retained"), total.alias("total")).select(
@@ -268,7 +268,7 @@ def segment_report_all(star: Star) -> DataFrame:
 def segment_drilldown_batch(star: Star, requests: DataFrame) -> DataFrame:
     """KPIs and rate difference for every requested contract segment."""
     rows = segment_report_all(star)
-    seg_rows = star.rows.get("dim_contract")
+    seg_rows = star.small_dimension("dim_contract").rows
     answered = join_small(requests.select("request_id", "contract"), rows.withColumnRenamed(
         "contract", "_seg"), F.col("contract") == F.col("_seg"), "left", seg_rows)
     return answered.select(
@@ -315,7 +315,7 @@ def kpi_labels(star: Star, seg: str | None = DEFAULT_SEGMENT) -> DataFrame:
 # Star joins -----------------------------------------------------------------
 
 def star_join(star: Star) -> DataFrame:
-    return contract_facts(star).select(
+    return contract_facts(star, keyed=True).select(
         "customer_id", "customer_key", "contract_key", "payment_key", "churn_flag",
         "monthly_charges", "revenue_lost", "contract", "tenure_bucket")
 

@@ -10,29 +10,88 @@ behind their exact row counts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.joins import join_small, skew_join
+from churnscope.operators.joins import join_small, max_broadcast_rows, skew_join
 from churnscope.operators.numbering import Numbered, dense_number
 from churnscope.schemas import DEMOGRAPHIC_COLUMNS, FACT_COLUMNS, GOLD_COLUMNS
 
 CUSTOMER_COLUMNS = ["customer_id", *DEMOGRAPHIC_COLUMNS]
 CONTRACT_COLUMNS = ["contract", "tenure_bucket"]
 PAYMENT_COLUMNS = ["payment_method", "paperless_billing"]
+DIMENSIONS = {"dim_customer": (CUSTOMER_COLUMNS, "customer_key"),
+              "dim_contract": (CONTRACT_COLUMNS, "contract_key"),
+              "dim_payment": (PAYMENT_COLUMNS, "payment_key")}
 
 
-@dataclass
 class Star:
-    """Staging rows, the three dimensions and the fact, with dimension row counts."""
-    stg: DataFrame
-    dim_customer: DataFrame
-    dim_contract: DataFrame
-    dim_payment: DataFrame
-    fact: DataFrame
-    rows: dict[str, int] = field(default_factory=dict)
+    """Staging rows, the three dimensions and the fact, built on first use.
+
+    ``fact`` carries the dense customer key and needs the numbered customer
+    dimension. ``measure_fact`` has the same rows without ``customer_key``:
+    each staging row is repeated once per demographic variant of its id, as in
+    the fact, but nothing is numbered, so reports that never read the
+    customer key skip that step.
+    """
+
+    def __init__(self, stg: DataFrame, stored: dict[str, DataFrame] | None = None,
+                 rows: dict[str, int] | None = None):
+        self.stg = stg
+        self._stored = stored or {}
+        self.rows: dict[str, int] = dict(rows or {})
+        self._numbered: dict[str, Numbered] = {}
+        self._facts: dict[str, DataFrame] = {}
+
+    def _dimension(self, name: str) -> DataFrame:
+        if name in self._stored:
+            return self._stored[name]
+        if name not in self._numbered:
+            columns, key = DIMENSIONS[name]
+            self._numbered[name] = dimension(self.stg, columns, key)
+            self.rows[name] = self._numbered[name].rows
+        return self._numbered[name].df
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._dimension("dim_customer")
+
+    @property
+    def dim_contract(self) -> DataFrame:
+        return self._dimension("dim_contract")
+
+    @property
+    def dim_payment(self) -> DataFrame:
+        return self._dimension("dim_payment")
+
+    def small_dimension(self, name: str) -> Numbered:
+        """A dimension with its exact row count (counted once), for size-checked broadcasts."""
+        df = self._dimension(name)
+        if name not in self.rows:
+            self.rows[name] = df.count()
+        return Numbered(df, self.rows[name])
+
+    @property
+    def fact(self) -> DataFrame:
+        if "fact_churn" in self._stored:
+            return self._stored["fact_churn"]
+        if "fact" not in self._facts:
+            self._facts["fact"] = fact_churn(self.stg, self.dim_customer,
+                                             self.small_dimension("dim_contract"), self.small_dimension("dim_payment"))
+        return self._facts["fact"]
+
+    @property
+    def measure_fact(self) -> DataFrame:
+        """Fact rows without ``customer_key`` (all other fact columns)."""
+        if "fact_churn" in self._stored or "fact" in self._facts:
+            return self.fact.drop("customer_key")
+        if "measure" not in self._facts:
+            self._facts["measure"] = _with_small_keys(
+                repeat_per_variant(self.stg), self.small_dimension("dim_contract"),
+                self.small_dimension("dim_payment")).select(
+                *[c for c in FACT_COLUMNS if c != "customer_key"])
+        return self._facts["measure"]
 
     def tables(self) -> dict[str, DataFrame]:
         return {"stg_customers": self.stg, "dim_customer": self.dim_customer,
@@ -62,53 +121,70 @@ def payment_dimension(stg: DataFrame) -> Numbered:
     return dimension(stg, PAYMENT_COLUMNS, "payment_key")
 
 
+def _with_small_keys(rows: DataFrame, dim_contract: Numbered, dim_payment: Numbered) -> DataFrame:
+    with_contract = join_small(rows, dim_contract.df, CONTRACT_COLUMNS, "left", dim_contract.rows)
+    return join_small(with_contract, dim_payment.df, PAYMENT_COLUMNS, "left", dim_payment.rows)
+
+
+def repeat_per_variant(stg: DataFrame) -> DataFrame:
+    """Staging rows repeated once per demographic variant of their customer id.
+
+    Only ids with several variants multiply rows, so they alone are joined
+    back: broadcast when their exact count is within the bound (staging is
+    then never shuffled), otherwise by a hot-key-aware shuffle join.
+    """
+    variants = stg.select(*CUSTOMER_COLUMNS).distinct()
+    multi = (variants.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_variants"))
+             .where(F.col("_variants") > 1))
+    multi = multi.persist(StorageLevel.MEMORY_AND_DISK)
+    n_multi = multi.count()
+    if n_multi <= max_broadcast_rows(stg.sparkSession):
+        joined = stg.join(F.broadcast(multi), "customer_id", "left")
+    else:
+        multi.unpersist()
+        joined = skew_join(stg, multi, "customer_id", "left")
+    copies = F.sequence(F.lit(1), F.coalesce(F.col("_variants"), F.lit(1)).cast("long"))
+    return joined.withColumn("_copy", F.explode(copies)).drop("_variants", "_copy")
+
+
 def fact_churn(stg: DataFrame, dim_customer: DataFrame, dim_contract: Numbered,
                dim_payment: Numbered) -> DataFrame:
     """One row per staging row and matching customer key, with contract and payment keys."""
     with_customer = skew_join(stg, dim_customer.select("customer_id", "customer_key"),
                               "customer_id", "left")
-    with_contract = join_small(with_customer, dim_contract.df, CONTRACT_COLUMNS, "left",
-                               dim_contract.rows)
-    with_payment = join_small(with_contract, dim_payment.df, PAYMENT_COLUMNS, "left",
-                              dim_payment.rows)
-    return with_payment.select(*FACT_COLUMNS)
+    return _with_small_keys(with_customer, dim_contract, dim_payment).select(*FACT_COLUMNS)
 
 
 def build_star(gold: DataFrame) -> Star:
-    """Stage gold rows and build dimensions and fact from them in one run."""
-    stg = stage(gold)
-    cust = customer_dimension(stg)
-    contract = contract_dimension(stg)
-    payment = payment_dimension(stg)
-    fact = fact_churn(stg, cust.df, contract, payment)
-    return Star(stg, cust.df, contract.df, payment.df, fact,
-                {"dim_customer": cust.rows, "dim_contract": contract.rows,
-                 "dim_payment": payment.rows})
+    """Stage gold rows; dimensions and fact are built from them when first used."""
+    return Star(stage(gold))
 
 
 def read_star(spark: SparkSession, paths: dict[str, str]) -> Star:
     """A star stored as Parquet folders, keyed like ``Star.tables()``."""
     t = {name: spark.read.parquet(path) for name, path in paths.items()}
-    rows = {name: t[name].count() for name in ("dim_contract", "dim_payment")}
-    return Star(t["stg_customers"], t["dim_customer"], t["dim_contract"], t["dim_payment"],
-                t["fact_churn"], rows)
+    return Star(t.pop("stg_customers"), stored=t)
+
 
+def contract_facts(star: Star, how: str = "inner", keyed: bool = False) -> DataFrame:
+    """Facts with the contract dimension's contract and tenure_bucket (not the fact's copy).
 
-def contract_facts(star: Star, how: str = "inner") -> DataFrame:
-    """Facts with the contract dimension's contract and tenure_bucket (not the fact's copy)."""
-    return join_small(star.fact.drop("tenure_bucket"), star.dim_contract, "contract_key", how,
-                      star.rows.get("dim_contract"))
+    ``keyed`` keeps the customer key, which needs the numbered customer dimension.
+    """
+    fact = star.fact if keyed else star.measure_fact
+    small = star.small_dimension("dim_contract")
+    return join_small(fact.drop("tenure_bucket"), small.df, "contract_key", how, small.rows)
 
 
 def payment_facts(star: Star, how: str = "inner") -> DataFrame:
-    return join_small(star.fact, star.dim_payment, "payment_key", how,
-                      star.rows.get("dim_payment"))
+    small = star.small_dimension("dim_payment")
+    return join_small(star.measure_fact, small.df, "payment_key", how, small.rows)
 
 
 def contract_payment_facts(star: Star) -> DataFrame:
     """Facts joined to both small dimensions; a fact with either key null is left out."""
-    return join_small(contract_facts(star), star.dim_payment, "payment_key", "inner",
-                      star.rows.get("dim_payment"))
+    small = star.small_dimension("dim_payment")
+    return join_small(contract_facts(star), small.df, "payment_key", "inner", small.rows)
 
 
 def segment(df: DataFrame, contract: str | None) -> DataFrame:
