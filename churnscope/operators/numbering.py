@@ -1,7 +1,7 @@
 """Dense 1..N numbering of a DataFrame in a total order, without a single partition.
 
 ``row_number()`` over a window with no partition moves every row into one
-task, so it is used only after a count has shown the input is small. Larger
+task, so it is used only on a lookup table fetched within a row bound. Larger
 inputs are range-partitioned on the sort key, sorted inside each partition
 and checkpointed to the shared folder, which fixes the sampled range bounds
 and each row's place in its partition. Per-partition counts (one row per
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,31 +35,35 @@ def _sort_exprs(order: list[str | Column]) -> list[Column]:
 
 
 def dense_number(df: DataFrame, order: list[str | Column], key: str,
-                 partitions: int | None = None) -> Numbered:
+                 partitions: int | None = None, expect_small: bool = False) -> Numbered:
     """Number the rows of ``df`` 1..N by ``order`` (ascending, nulls last).
 
     The order must be total (no ties) for the keys to be reproducible; number
     distinct rows ordered by all their columns. The key column comes first.
+
+    With ``expect_small`` (a lookup table such as the contract dimension), at
+    most the bound plus one row is fetched; when the table fits, it is numbered
+    as a local relation, which is what a broadcast would ship anyway. Larger
+    tables, and every table without ``expect_small``, take the distributed path.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     sort = _sort_exprs(order)
     cols = [key] + [c for c in df.columns if c != key]
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = staged.count()
-    small = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
-    if rows <= small and partitions is None:
-        # Proven small: one ordered window over the cached rows is cheaper than a
-        # checkpoint, and the rows stay cached (bounded by the same limit).
-        numbered = staged.withColumn(key, F.row_number().over(Window.orderBy(*sort)).cast("long"))
-        return Numbered(numbered.select(*cols), rows)
-    shared_dir(spark)
+    if expect_small and partitions is None:
+        bound = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
+        head = df.limit(bound + 1).collect()
+        if len(head) <= bound:
+            local = spark.createDataFrame(head, df.schema)
+            numbered = local.withColumn(key, F.row_number().over(Window.orderBy(*sort)).cast("long"))
+            return Numbered(numbered.select(*cols), len(head))
+    staged = df
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (staged.repartitionByRange(n_parts, *sort)
               .sortWithinPartitions(*sort)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_ROW, F.monotonically_increasing_id()))
     placed = placed.checkpoint(eager=True)
-    staged.unpersist()
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to collect.

@@ -10,12 +10,11 @@ behind their exact row counts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.joins import join_small, max_broadcast_rows, skew_join
-from churnscope.operators.numbering import Numbered, dense_number
+from churnscope.operators.numbering import DEFAULT_SMALL_ROWS, SMALL_ROWS_CONF, Numbered, dense_number
 from churnscope.schemas import DEMOGRAPHIC_COLUMNS, FACT_COLUMNS, GOLD_COLUMNS
 
 CUSTOMER_COLUMNS = ["customer_id", *DEMOGRAPHIC_COLUMNS]
@@ -49,7 +48,8 @@ class Star:
             return self._stored[name]
         if name not in self._numbered:
             columns, key = DIMENSIONS[name]
-            self._numbered[name] = dimension(self.stg, columns, key)
+            self._numbered[name] = dimension(self.stg, columns, key,
+                                             expect_small=name != "dim_customer")
             self.rows[name] = self._numbered[name].rows
         return self._numbered[name].df
 
@@ -104,9 +104,9 @@ def stage(gold: DataFrame) -> DataFrame:
     return gold.select(*GOLD_COLUMNS)
 
 
-def dimension(stg: DataFrame, columns: list[str], key: str) -> Numbered:
+def dimension(stg: DataFrame, columns: list[str], key: str, expect_small: bool = False) -> Numbered:
     """Distinct ``columns`` (nulls equal) numbered 1..N in text order, nulls last."""
-    return dense_number(stg.select(*columns).distinct(), columns, key)
+    return dense_number(stg.select(*columns).distinct(), columns, key, expect_small=expect_small)
 
 
 def customer_dimension(stg: DataFrame) -> Numbered:
@@ -114,11 +114,11 @@ def customer_dimension(stg: DataFrame) -> Numbered:
 
 
 def contract_dimension(stg: DataFrame) -> Numbered:
-    return dimension(stg, CONTRACT_COLUMNS, "contract_key")
+    return dimension(stg, CONTRACT_COLUMNS, "contract_key", expect_small=True)
 
 
 def payment_dimension(stg: DataFrame) -> Numbered:
-    return dimension(stg, PAYMENT_COLUMNS, "payment_key")
+    return dimension(stg, PAYMENT_COLUMNS, "payment_key", expect_small=True)
 
 
 def _with_small_keys(rows: DataFrame, dim_contract: Numbered, dim_payment: Numbered) -> DataFrame:
@@ -130,18 +130,21 @@ def repeat_per_variant(stg: DataFrame) -> DataFrame:
     """Staging rows repeated once per demographic variant of their customer id.
 
     Only ids with several variants multiply rows, so they alone are joined
-    back: broadcast when their exact count is within the bound (staging is
+    back: broadcast when their number is within a checked bound (staging is
     then never shuffled), otherwise by a hot-key-aware shuffle join.
     """
     variants = stg.select(*CUSTOMER_COLUMNS).distinct()
     multi = (variants.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_variants"))
              .where(F.col("_variants") > 1))
-    multi = multi.persist(StorageLevel.MEMORY_AND_DISK)
-    n_multi = multi.count()
-    if n_multi <= max_broadcast_rows(stg.sparkSession):
+    spark = stg.sparkSession
+    bound = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
+    head = multi.limit(bound + 1).collect()
+    if len(head) <= bound:
+        # Within the lookup bound: ship the few ids as a local relation.
+        joined = stg.join(F.broadcast(spark.createDataFrame(head, multi.schema)), "customer_id", "left")
+    elif multi.count() <= max_broadcast_rows(spark):
         joined = stg.join(F.broadcast(multi), "customer_id", "left")
     else:
-        multi.unpersist()
         joined = skew_join(stg, multi, "customer_id", "left")
     copies = F.sequence(F.lit(1), F.coalesce(F.col("_variants"), F.lit(1)).cast("long"))
     return joined.withColumn("_copy", F.explode(copies)).drop("_variants", "_copy")

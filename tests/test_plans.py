@@ -31,16 +31,19 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_numbering_has_no_single_partition_exchange(spark, small_dir):
     stg = jobs.star(spark, small_dir).stg
+    numbered = dense_number(stg.select(*CUSTOMER_COLUMNS).distinct(), CUSTOMER_COLUMNS, "k")
+    assert "SinglePartition" not in plan(numbered.df)
     spark.conf.set("churnscope.numberInOneTaskMaxRows", "10")
     try:
-        numbered = dense_number(stg.select(*CUSTOMER_COLUMNS).distinct(), CUSTOMER_COLUMNS, "k")
+        over_bound = dense_number(stg.select(*CUSTOMER_COLUMNS).distinct(), CUSTOMER_COLUMNS, "k",
+                                  expect_small=True)
     finally:
         spark.conf.unset("churnscope.numberInOneTaskMaxRows")
-    assert "SinglePartition" not in plan(numbered.df)
+    assert "SinglePartition" not in plan(over_bound.df)
 
 
 def test_numbering_in_one_task_only_below_the_bound(spark, small_dir):
     stg = jobs.star(spark, small_dir).stg
     numbered = dense_number(stg.select("contract", "tenure_bucket").distinct(),
-                            ["contract", "tenure_bucket"], "k")
+                            ["contract", "tenure_bucket"], "k", expect_small=True)
     assert numbered.rows <= 100_000

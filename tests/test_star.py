@@ -15,8 +15,8 @@ def test_dense_number_equals_global_row_number(spark):
     df = spark.createDataFrame(rows, "a string, b string").distinct()
     expected = df.withColumn("k", F.row_number().over(
         Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last())))
-    for parts in (1, 3, 16, None):
-        got = dense_number(df.repartition(7), ["a", "b"], "k", partitions=parts)
+    for parts, small in ((1, False), (3, False), (16, False), (None, False), (None, True)):
+        got = dense_number(df.repartition(7), ["a", "b"], "k", partitions=parts, expect_small=small)
         assert got.rows == df.count()
         assert sorted(map(tuple, got.df.select("k", "a", "b").collect()), key=str) == \
             sorted(map(tuple, expected.select("k", "a", "b").collect()), key=str)
