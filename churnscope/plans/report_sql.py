@@ -329,3 +329,87 @@ SELECT r.customerID AS customer_id, CAST(r.n AS BIGINT) AS rows, CAST(d.k AS BIG
        CAST(v.k AS BIGINT) AS demographic_variants
 FROM r JOIN d USING (customerID) JOIN v USING (customerID)"""
 
+
+_LIFECYCLE_SORT = ("CASE {c} WHEN 'New' THEN 1 WHEN 'Growing' THEN 2 WHEN 'Loyal' THEN 3 ELSE 4 END, "
+                   "{c} NULLS LAST")
+
+LIFECYCLE_ORDER_SQL = STAR_CTES + f""", g AS ({_by(_CONTRACT_JOIN, 'd.tenure_bucket')})
+SELECT tenure_bucket, n AS total_customers, c AS churned, {rate_sql('c', 'n', 2)} AS churn_rate_pct,
+       CAST(row_number() OVER (ORDER BY {_LIFECYCLE_SORT.format(c='tenure_bucket')}) AS INTEGER)
+         AS position FROM g"""
+
+RANK_SEGMENTS_SQL = STAR_CTES + f""",
+g AS (
+  SELECT 'contract' AS dimension, d.contract AS label, count(*) AS n, sum(churn_flag) AS c
+  FROM fact JOIN dim_contract d USING (contract_key) GROUP BY d.contract
+  UNION ALL
+  SELECT 'tenure_bucket', d.tenure_bucket, count(*), sum(churn_flag)
+  FROM fact JOIN dim_contract d USING (contract_key) GROUP BY d.tenure_bucket
+  UNION ALL
+  SELECT 'payment_method', p.payment_method, count(*), sum(churn_flag)
+  FROM fact JOIN dim_payment p USING (payment_key) GROUP BY p.payment_method),
+r AS (SELECT dimension, label, {rate_sql('c', 'n', 2)} AS churn_rate_pct FROM g)
+SELECT dimension, label, churn_rate_pct,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY churn_rate_pct DESC NULLS LAST,
+            label NULLS LAST) AS INTEGER) AS position FROM r"""
+
+TOP_SEGMENT_SQL = STAR_CTES + f""", g AS ({_by(_PAYMENT_JOIN, 'd.payment_method')}),
+s AS (SELECT payment_method, {rate_sql('c', 'n', 1)} AS churn_pct FROM g)
+SELECT payment_method, churn_pct FROM s
+ORDER BY churn_pct DESC NULLS LAST, payment_method NULLS LAST LIMIT 1"""
+
+PREVIEW_ROWS_SQL = "WITH " + SILVER_SQL + "," + GOLD_SQL + """
+SELECT customer_id, tenure, tenure_bucket, churn, churn_flag, revenue_lost,
+       CAST(row_number() OVER (ORDER BY customer_id NULLS LAST, tenure NULLS LAST,
+            tenure_bucket NULLS LAST, churn NULLS LAST, churn_flag NULLS LAST,
+            revenue_lost NULLS LAST) AS INTEGER) AS position
+FROM gold
+ORDER BY position LIMIT 10"""
+
+DASHBOARD_REFRESH_SQL = STAR_CTES + f""",
+a AS (SELECT count(*) AS n, sum(churn_flag) AS c, sum(revenue_lost) AS L FROM fact),
+gc AS ({_by(_CONTRACT_JOIN, 'd.contract')}),
+gt AS ({_by(_CONTRACT_JOIN, 'd.tenure_bucket')}),
+gp AS ({_by(_PAYMENT_JOIN, 'd.payment_method')})
+SELECT 'kpi' AS panel, 'total' AS label, CAST(n AS DOUBLE) AS value FROM a
+UNION ALL SELECT 'kpi', 'churned', CAST(c AS DOUBLE) FROM a
+UNION ALL SELECT 'kpi', 'churn_pct', {rate_sql('c', 'n', 1)} FROM a
+UNION ALL SELECT 'kpi', 'monthly_lost', CAST(round(L, 0) AS DOUBLE) FROM a
+UNION ALL SELECT 'kpi', 'annual_lost', CAST(round(12 * L, 0) AS DOUBLE) FROM a
+UNION ALL SELECT 'contract', contract, {rate_sql('c', 'n', 1)} FROM gc
+UNION ALL SELECT 'tenure', tenure_bucket, {rate_sql('c', 'n', 1)} FROM gt
+UNION ALL SELECT 'payment', payment_method, {rate_sql('c', 'n', 1)} FROM gp"""
+
+SEGMENT_DRILLDOWN_BATCH_SQL = STAR_CTES + f""", g AS ({_by(_CONTRACT_JOIN, 'd.contract')}),
+a AS (SELECT count(*) AS an, sum(churn_flag) AS ac FROM fact),
+r AS (SELECT contract, n, c, L, {rate_sql('c', 'n', 1)} AS churn_pct,
+             {rate_sql('ac', 'an', 1)} AS overall_pct FROM g, a)
+SELECT q.request_id, q.contract, CAST(coalesce(r.n, 0) AS BIGINT) AS total, r.c AS churned,
+       r.churn_pct, CAST(round(r.L, 0) AS DOUBLE) AS monthly_lost,
+       CAST(CAST(r.churn_pct AS DECIMAL(10,1)) - CAST(r.overall_pct AS DECIMAL(10,1)) AS DOUBLE)
+         AS delta_pp
+FROM segment_requests q LEFT JOIN r ON r.contract = q.contract"""
+
+
+
+def _thousands(col: str) -> str:
+    """Integer text with comma thousands separators, sign kept (DuckDB has no lookahead)."""
+    return (f"CASE WHEN {col} IS NULL THEN NULL ELSE "
+            f"(CASE WHEN {col} < 0 THEN '-' ELSE '' END) || "
+            f"format('{{:,}}', abs(CAST({col} AS HUGEINT))) END")
+
+
+KPI_LABELS_SQL = STAR_CTES + _SEG_AND_ALL + f""",
+k AS (SELECT CAST(count(*) AS BIGINT) AS n, CAST(sum(churn_flag) AS BIGINT) AS c,
+             CAST(round(sum(revenue_lost), 0) AS BIGINT) AS m,
+             CAST(round(12 * sum(revenue_lost), 0) AS BIGINT) AS y,
+             {rate_sql('sum(churn_flag)', 'count(*)', 1)} AS pct FROM fact),
+dd AS (SELECT CAST(segment_pct AS DECIMAL(10,1)) - CAST(overall_pct AS DECIMAL(10,1)) AS delta FROM r)
+SELECT {_thousands('n')} AS total_label, {_thousands('c')} AS churned_label,
+       CASE WHEN pct IS NULL THEN NULL ELSE CAST(CAST(pct AS DECIMAL(10,1)) AS VARCHAR) || '%' END
+         AS churn_rate_label,
+       CASE WHEN m IS NULL THEN NULL ELSE '$' || {_thousands('m')} END AS monthly_lost_label,
+       CASE WHEN y IS NULL THEN NULL ELSE '$' || {_thousands('y')} END AS annual_lost_label,
+       CASE WHEN delta IS NULL THEN NULL ELSE CAST(delta AS VARCHAR) || 'pp vs overall' END
+         AS delta_label
+FROM k, dd"""

@@ -139,7 +139,7 @@ def rank_segments(star: Star) -> DataFrame:
 def top_segment(star: Star) -> DataFrame:
     """The payment method with the highest one-place rate; ties to the smallest method."""
     return series_payment(star).where(F.col("churn_pct").isNotNull()).orderBy(
-        F.col("churn_pct").desc(), F.col("payment_method").asc()).limit(1)
+        F.col("churn_pct").desc(), F.col("payment_method").asc_nulls_last()).limit(1)
 
 
 def revenue_loss_share(star: Star) -> DataFrame:
