@@ -413,3 +413,86 @@ SELECT {_thousands('n')} AS total_label, {_thousands('c')} AS churned_label,
        CASE WHEN delta IS NULL THEN NULL ELSE CAST(delta AS VARCHAR) || 'pp vs overall' END
          AS delta_label
 FROM k, dd"""
+
+_GOLD_ONLY = "WITH " + SILVER_SQL + "," + GOLD_SQL
+
+STAR_REFRESH_SQL = STAR_CTES + """
+SELECT 'bronze' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM subscriber_extract
+UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM silver
+UNION ALL SELECT 'gold', CAST(count(*) AS BIGINT) FROM gold
+UNION ALL SELECT 'stg_customers', CAST(count(*) AS BIGINT) FROM gold
+UNION ALL SELECT 'dim_customer', CAST(count(*) AS BIGINT) FROM dim_customer
+UNION ALL SELECT 'dim_contract', CAST(count(*) AS BIGINT) FROM dim_contract
+UNION ALL SELECT 'dim_payment', CAST(count(*) AS BIGINT) FROM dim_payment
+UNION ALL SELECT 'fact_churn', CAST(count(*) AS BIGINT) FROM fact"""
+
+
+def _unique(model: str, table: str, col: str) -> str:
+    return (f"SELECT '{model}', '{col}', 'unique', (SELECT count(*) FROM (SELECT {col} FROM {table} "
+            f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))")
+
+
+def _not_null(model: str, table: str, col: str) -> str:
+    return f"SELECT '{model}', '{col}', 'not_null', (SELECT count(*) FROM {table} WHERE {col} IS NULL)"
+
+
+def _orphans(col: str, parent: str) -> str:
+    return (f"SELECT 'fact_churn', '{col}', 'relationships', (SELECT count(*) FROM fact f "
+            f"WHERE f.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p "
+            f"WHERE p.{col} = f.{col}))")
+
+
+QUALITY_REPORT_SQL = STAR_CTES + ", checks(model, column_name, check_name, failures) AS (\n" + \
+    "\nUNION ALL ".join([
+        _unique("stg_customers", "gold", "customer_id"),
+        _not_null("stg_customers", "gold", "customer_id"),
+        _not_null("stg_customers", "gold", "churn_flag"),
+        _not_null("stg_customers", "gold", "monthly_charges"),
+        "SELECT 'stg_customers', 'churn_flag', 'accepted_values', (SELECT count(DISTINCT churn_flag) "
+        "FROM gold WHERE churn_flag IS NOT NULL AND churn_flag NOT IN (0, 1))",
+        _unique("dim_customer", "dim_customer", "customer_key"),
+        _not_null("dim_customer", "dim_customer", "customer_key"),
+        _unique("dim_customer", "dim_customer", "customer_id"),
+        _not_null("dim_customer", "dim_customer", "customer_id"),
+        _unique("dim_contract", "dim_contract", "contract_key"),
+        _not_null("dim_contract", "dim_contract", "contract_key"),
+        _not_null("dim_contract", "dim_contract", "contract"),
+        _not_null("dim_contract", "dim_contract", "tenure_bucket"),
+        _unique("dim_payment", "dim_payment", "payment_key"),
+        _not_null("dim_payment", "dim_payment", "payment_key"),
+        _not_null("dim_payment", "dim_payment", "payment_method"),
+        _not_null("fact_churn", "fact", "customer_id"),
+        _not_null("fact_churn", "fact", "churn_flag"),
+        _not_null("fact_churn", "fact", "monthly_charges"),
+        _orphans("customer_key", "dim_customer"),
+        _orphans("contract_key", "dim_contract"),
+        _orphans("payment_key", "dim_payment"),
+    ]) + """)
+SELECT model, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM checks"""
+
+WAREHOUSE_LOAD_SQL = _GOLD_ONLY + """
+SELECT customer_id, gender, senior_citizen, partner, dependents, tenure, tenure_bucket,
+       phone_service, multiple_lines, internet_service, online_security, online_backup,
+       device_protection, tech_support, streaming_tv, streaming_movies, contract,
+       paperless_billing, payment_method, monthly_charges, total_charges, churn, churn_flag,
+       revenue_lost
+FROM gold WHERE customer_id IS NOT NULL"""
+
+_SPARK_TYPE = ("CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' "
+               "WHEN 'BIGINT' THEN 'bigint' ELSE lower(column_type) END")
+
+
+def _profile(name: str, relation: str, rows: str) -> str:
+    return (f"SELECT '{name}' AS table_name, CAST(row_number() OVER () AS INTEGER) AS column_position, "
+            f"column_name, {_SPARK_TYPE} AS data_type, ({rows}) AS row_count "
+            f"FROM (DESCRIBE {relation})")
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join([
+    _profile("bronze", "subscriber_extract", "SELECT CAST(count(*) AS BIGINT) FROM subscriber_extract"),
+    _profile("silver", f"(WITH {SILVER_SQL} SELECT * FROM silver)",
+             f"WITH {SILVER_SQL} SELECT CAST(count(*) AS BIGINT) FROM silver"),
+    _profile("gold", f"({_GOLD_ONLY} SELECT * FROM gold)",
+             f"{_GOLD_ONLY} SELECT CAST(count(*) AS BIGINT) FROM gold"),
+])
