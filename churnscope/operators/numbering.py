@@ -15,7 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from churnscope.operators.local import fetch_within, from_rows
 from churnscope.session import shared_dir
 
 _PART, _ROW, _OFFSET = "_nb_part", "_nb_row", "_nb_offset"
@@ -52,11 +54,11 @@ def dense_number(df: DataFrame, order: list[str | Column], key: str,
     cols = [key] + [c for c in df.columns if c != key]
     if expect_small and partitions is None:
         bound = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
-        head = df.limit(bound + 1).collect()
-        if len(head) <= bound:
-            local = spark.createDataFrame(head, df.schema)
+        fetched = fetch_within(df, bound)
+        if fetched is not None:
+            local, rows = fetched
             numbered = local.withColumn(key, F.row_number().over(Window.orderBy(*sort)).cast("long"))
-            return Numbered(numbered.select(*cols), len(head))
+            return Numbered(numbered.select(*cols), rows)
     staged = df
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (staged.repartitionByRange(n_parts, *sort)
@@ -70,8 +72,8 @@ def dense_number(df: DataFrame, order: list[str | Column], key: str,
     offsets = counts.select(_PART, F.coalesce(F.sum("n").over(running), F.lit(0)).alias(_OFFSET),
                             "n").collect()
     total = sum(r["n"] for r in offsets)
-    offset_df = spark.createDataFrame([(r[_PART], r[_OFFSET]) for r in offsets],
-                                      f"{_PART} int, {_OFFSET} long")
+    offset_df = from_rows(spark, [(r[_PART], r[_OFFSET]) for r in offsets],
+                          StructType([StructField(_PART, IntegerType()), StructField(_OFFSET, LongType())]))
     place_in_part = F.col(_ROW) - F.shiftleft(F.col(_PART).cast("long"), 33)
     numbered = (placed.join(F.broadcast(offset_df), _PART)
                 .withColumn(key, (F.col(_OFFSET) + place_in_part + 1).cast("long")))

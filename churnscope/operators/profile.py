@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from churnscope.functions.money import total_charge_status
 from churnscope.operators.cleaning import add_features, clean
+from churnscope.operators.local import from_rows
 from churnscope.schemas import EXTRACT_COLUMNS
 
 
@@ -36,10 +38,11 @@ def table_profile(extract: DataFrame) -> DataFrame:
     tables = {"bronze": extract.select(*EXTRACT_COLUMNS).schema,
               "silver": clean(extract).silver.schema, "gold": gold.schema}
     # One row per column: bounded by the schemas, built on the driver.
-    columns = spark.createDataFrame(
-        [(t, i + 1, f.name, f.dataType.simpleString())
-         for t, schema in tables.items() for i, f in enumerate(schema.fields)],
-        "table_name string, column_position int, column_name string, data_type string")
+    columns = from_rows(
+        spark, [(t, i + 1, f.name, f.dataType.simpleString())
+                for t, schema in tables.items() for i, f in enumerate(schema.fields)],
+        StructType([StructField("table_name", StringType()), StructField("column_position", IntegerType()),
+                    StructField("column_name", StringType()), StructField("data_type", StringType())]))
     counts = layer_row_counts(extract).select(F.lower("layer").alias("table_name"),
                                               F.col("rows").alias("row_count"))
     return columns.join(F.broadcast(counts), "table_name")

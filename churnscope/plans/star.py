@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.joins import join_small, max_broadcast_rows, skew_join
+from churnscope.operators.local import fetch_within
 from churnscope.operators.numbering import DEFAULT_SMALL_ROWS, SMALL_ROWS_CONF, Numbered, dense_number
 from churnscope.schemas import DEMOGRAPHIC_COLUMNS, FACT_COLUMNS, GOLD_COLUMNS
 
@@ -138,10 +139,10 @@ def repeat_per_variant(stg: DataFrame) -> DataFrame:
              .where(F.col("_variants") > 1))
     spark = stg.sparkSession
     bound = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
-    head = multi.limit(bound + 1).collect()
-    if len(head) <= bound:
+    fetched = fetch_within(multi, bound)
+    if fetched is not None:
         # Within the lookup bound: ship the few ids as a local relation.
-        joined = stg.join(F.broadcast(spark.createDataFrame(head, multi.schema)), "customer_id", "left")
+        joined = stg.join(F.broadcast(fetched[0]), "customer_id", "left")
     elif multi.count() <= max_broadcast_rows(spark):
         joined = stg.join(F.broadcast(multi), "customer_id", "left")
     else:
