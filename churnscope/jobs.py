@@ -49,159 +49,197 @@ def extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of the raw extract, not stored."""
     return clean(extract(spark, data_dir)).silver
 
 
 def gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows (silver plus tenure bucket, churn flag, lost revenue), not stored."""
     return add_features(silver_rows(spark, data_dir))
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star built lazily from the raw extract: staging, three dimensions and the fact."""
     return build_star(gold_rows(spark, data_dir))
 
 
 # Reports on the star ---------------------------------------------------------
 
 def churn_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn rate (2 places) over every fact row."""
     return reports.churn_overall(star(spark, data_dir))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue already lost to churn, the average monthly charge and the loss times 12."""
     return reports.revenue_at_risk(star(spark, data_dir))
 
 
 def churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate (2 places) per contract of the contract dimension, highest first."""
     return reports.churn_by_contract(star(spark, data_dir))
 
 
 def churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate (2 places) per tenure bucket of the contract dimension, highest first."""
     return reports.churn_by_tenure(star(spark, data_dir))
 
 
 def churn_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate (2 places) per payment method of the payment dimension, highest first."""
     return reports.churn_by_payment(star(spark, data_dir))
 
 
 def revenue_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and annual lost revenue per contract, largest first."""
     return reports.revenue_by_contract(star(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: customers, churned, rate to 1 place, monthly and annual loss to whole units."""
     return reports.kpi_summary(star(spark, data_dir))
 
 
 def churned_vs_retained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned and retained customers, their total and each share to 1 place."""
     return reports.churned_vs_retained(star(spark, data_dir))
 
 
 def series_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series: churn percentage per contract to 1 place, highest first."""
     return reports.series_contract(star(spark, data_dir))
 
 
 def series_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series: churn percentage per tenure bucket to 1 place, in lifecycle order."""
     return reports.series_tenure(star(spark, data_dir))
 
 
 def series_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series: churn percentage per payment method to 1 place, highest first."""
     return reports.series_payment(star(spark, data_dir))
 
 
 def series_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series: monthly lost revenue per contract to 2 places, largest first."""
     return reports.series_revenue(star(spark, data_dir))
 
 
 def segment_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts a viewer can pick, ascending, with their position."""
     return reports.segment_values(star(spark, data_dir))
 
 
 def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures for the month-to-month segment."""
     return reports.segment_kpis(star(spark, data_dir))
 
 
 def segment_vs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-to-month segment's rate, the overall rate and their difference in points."""
     return reports.segment_vs_overall(star(spark, data_dir))
 
 
 def segment_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per tenure bucket inside the month-to-month segment, in lifecycle order."""
     return reports.segment_by_tenure(star(spark, data_dir))
 
 
 def segment_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per payment method inside the month-to-month segment, highest rate first."""
     return reports.segment_by_payment(star(spark, data_dir))
 
 
 def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of the month-to-month segment with their contract attributes."""
     return reports.segment_filter(star(spark, data_dir))
 
 
 def segment_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment figures and difference from overall for every contract at once."""
     return reports.segment_report_all(star(spark, data_dir))
 
 
 def segment_drilldown_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored segment request answered with its segment's figures and rate difference."""
     return reports.segment_drilldown_batch(star(spark, data_dir),
                                            read_input(spark, data_dir, "segment_requests"))
 
 
 def rank_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of the contract, tenure and payment breakdowns ranked by churn rate."""
     return reports.rank_segments(star(spark, data_dir))
 
 
 def lifecycle_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn by tenure bucket placed New, Growing, Loyal, then any other label."""
     return reports.lifecycle_order(star(spark, data_dir))
 
 
 def top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment method with the highest churn rate to 1 place."""
     return reports.top_segment(star(spark, data_dir))
 
 
 def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures and the segment difference as display text."""
     return reports.kpi_labels(star(spark, data_dir))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with the contract and tenure bucket of its contract key."""
     return reports.star_join(star(spark, data_dir))
 
 
 def star_join_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with its contract and payment attributes."""
     return reports.star_join_multi(star(spark, data_dir))
 
 
 def revenue_loss_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's lost revenue and its share of all lost revenue."""
     return reports.revenue_loss_share(star(spark, data_dir))
 
 
 def churn_rate_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's churn rate and its multiple of the two-year rate."""
     return reports.churn_rate_ratio(star(spark, data_dir))
 
 
 def autopay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Electronic-check payers against automatic payers pooled, and their rate ratio."""
     return reports.autopay_comparison(star(spark, data_dir))
 
 
 def churn_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per gender and per senior-citizen value."""
     return reports.churn_by_demographics(star(spark, data_dir))
 
 
 def churn_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn for every combination of contract, tenure bucket and payment method, with subtotals."""
     return reports.churn_cube(star(spark, data_dir))
 
 
 # Reports on the gold layer ---------------------------------------------------
 
 def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows per raw churn label, as given."""
     return reports.churn_distribution(gold_rows(spark, data_dir))
 
 
 def tenure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per exact tenure month."""
     return reports.tenure_curve(gold_rows(spark, data_dir))
 
 
 def churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate for every value of every categorical subscriber attribute."""
     return reports.churn_by_attribute(gold_rows(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten gold rows of six feature columns, lowest customer ids first."""
     return reports.preview_rows(gold_rows(spark, data_dir))
 
 
@@ -215,6 +253,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver, gold and the gold Parquet export under a fresh run folder; return stored gold."""
     p = refresh_plan.layer_paths(run_dir(spark, "gold_build"))
     refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
     refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
@@ -222,6 +261,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the gold export and publish stg_customers over it as a view."""
     p = refresh_plan.layer_paths(run_dir(spark, "staging_view"))
     refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
     export = refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
@@ -235,14 +275,17 @@ def _stored_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the customer dimension; return it as stored."""
     return _stored_dimension(spark, data_dir, "dim_customer")
 
 
 def dim_contract_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the contract dimension; return it as stored."""
     return _stored_dimension(spark, data_dir, "dim_contract")
 
 
 def dim_payment_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the payment dimension; return it as stored."""
     return _stored_dimension(spark, data_dir, "dim_payment")
 
 
@@ -251,15 +294,18 @@ def _refreshed(spark: SparkSession, data_dir: str, label: str) -> refresh_plan.R
 
 
 def fact_churn_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh and return the stored churn fact."""
     done = _refreshed(spark, data_dir, "fact_churn_build")
     return spark.read.parquet(done.paths["fact_churn"])
 
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh (layers, export, star, checks) and return each table's row count."""
     return _refreshed(spark, data_dir, "star_refresh").row_counts
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh and return the 22 data checks with their failures."""
     return _refreshed(spark, data_dir, "quality_report").quality
 
 
@@ -275,53 +321,64 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the bronze, silver and gold layers as one table."""
     return profile.layer_row_counts(extract(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each layer's columns (position, name, Spark type) with the layer's row count."""
     return profile.table_profile(extract(spark, data_dir))
 
 
 def rejected_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows whose total charge is present but not a number (silver quarantine)."""
     return clean(extract(spark, data_dir)).rejected
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every overview figure of the dashboard as (panel, label, value) from one aggregation."""
     return dashboard_plan.dashboard(star(spark, data_dir))
 
 
 # Data-quality checks -----------------------------------------------------------
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids occurring more than once in staging, with their counts."""
     return quality.check_unique(star(spark, data_dir).stg, "customer_id").select(
         "customer_id", "n_records")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without a monthly charge."""
     return quality.check_not_null(star(spark, data_dir).fact, "monthly_charges")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging churn flags outside 0 and 1, with their counts."""
     return quality.check_accepted_values(star(spark, data_dir).stg, "churn_flag", (0, 1))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose payment key has no payment-dimension row."""
     s = star(spark, data_dir)
     return quality.check_relationships(s.fact, "payment_key", s.dim_payment, "payment_key",
                                        s.rows.get("dim_payment"))
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated extract ids with their rows, distinct rows and demographic variants."""
     return profile.duplicate_ids(extract(spark, data_dir))
 
 
 # Approximate figures -------------------------------------------------------------
 
 def approx_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per contract from a sketch, with its error bound."""
     return sketches.approx_customers(silver_rows(spark, data_dir))
 
 
 def charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of monthly charges per contract."""
     return sketches.charge_quantiles(silver_rows(spark, data_dir))
 
 
@@ -342,6 +399,7 @@ def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines with the wrong field count, with the reason."""
     return _landed(spark, data_dir).line_errors
 
 
@@ -364,14 +422,17 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed with redeliveries removed, in event-time order."""
     return changes.change_log(_changes(spark, data_dir))
 
 
 def contract_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between contracts, from consecutive change images."""
     return changes.contract_transitions(_changes(spark, data_dir))
 
 
 def change_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late change events arrive, per day of event time."""
     return changes.lag_summary(_changes(spark, data_dir))
 
 
@@ -384,6 +445,7 @@ def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change and churn events per calendar week, counted by a stream over the feed."""
     root = run_dir(spark, "weekly_churn_events")
     query = weekly.start_weekly(change_stream(spark, data_dir), f"{root}/weekly",
                                 f"{root}/_checkpoint")
@@ -401,10 +463,12 @@ def _merged(spark: SparkSession, data_dir: str, label: str) -> str:
 
 
 def subscriber_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver merged with the change feed read as a stream: latest image per customer, deletes applied."""
     return merge.current(spark, _merged(spark, data_dir, "subscriber_upsert"))
 
 
 def live_churn_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline churn figures over the merged subscriber state."""
     return merge.live_kpis(spark, _merged(spark, data_dir, "live_churn_kpis"))
 
 

@@ -55,6 +55,17 @@ CASES = {
     "duplicate_id_report": (jobs.duplicate_id_report, sql.DUPLICATE_ID_REPORT_SQL),
     "segment_report_all": (jobs.segment_report_all, sql.SEGMENT_REPORT_ALL_SQL),
     "tenure_curve": (jobs.tenure_curve, sql.TENURE_CURVE_SQL),
+    "dashboard_refresh": (jobs.dashboard_refresh, sql.DASHBOARD_REFRESH_SQL),
+    "segment_drilldown_batch": (jobs.segment_drilldown_batch, sql.SEGMENT_DRILLDOWN_BATCH_SQL),
+    "rank_segments": (jobs.rank_segments, sql.RANK_SEGMENTS_SQL),
+    "lifecycle_order": (jobs.lifecycle_order, sql.LIFECYCLE_ORDER_SQL),
+    "preview_rows": (jobs.preview_rows, sql.PREVIEW_ROWS_SQL),
+    "top_segment": (jobs.top_segment, sql.TOP_SEGMENT_SQL),
+    "kpi_labels": (jobs.kpi_labels, sql.KPI_LABELS_SQL),
+    "star_refresh": (jobs.star_refresh, sql.STAR_REFRESH_SQL),
+    "quality_report": (jobs.quality_report, sql.QUALITY_REPORT_SQL),
+    "warehouse_load": (jobs.warehouse_load, sql.WAREHOUSE_LOAD_SQL),
+    "table_profile": (jobs.table_profile, sql.TABLE_PROFILE_SQL),
     "change_dedup": (jobs.change_dedup, changes.CHANGE_DEDUP_SQL),
     "contract_transitions": (jobs.contract_transitions, changes.CONTRACT_TRANSITIONS_SQL),
     "change_lag_summary": (jobs.change_lag_summary, changes.CHANGE_LAG_SUMMARY_SQL),
