@@ -36,6 +36,13 @@ def _sort_exprs(order: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
 
 
+def number_local(local: DataFrame, order: list[str | Column], key: str, rows: int) -> Numbered:
+    """Number a local relation of ``rows`` rows (fetched under a bound) in one window."""
+    sort = _sort_exprs(order)
+    numbered = local.withColumn(key, F.row_number().over(Window.orderBy(*sort)).cast("long"))
+    return Numbered(numbered.select(key, *[c for c in local.columns if c != key]), rows)
+
+
 def dense_number(df: DataFrame, order: list[str | Column], key: str,
                  partitions: int | None = None, expect_small: bool = False) -> Numbered:
     """Number the rows of ``df`` 1..N by ``order`` (ascending, nulls last).
@@ -56,9 +63,7 @@ def dense_number(df: DataFrame, order: list[str | Column], key: str,
         bound = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
         fetched = fetch_within(df, bound)
         if fetched is not None:
-            local, rows = fetched
-            numbered = local.withColumn(key, F.row_number().over(Window.orderBy(*sort)).cast("long"))
-            return Numbered(numbered.select(*cols), rows)
+            return number_local(fetched[0], order, key, fetched[1])
     staged = df
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (staged.repartitionByRange(n_parts, *sort)

@@ -10,12 +10,14 @@ behind their exact row counts.
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.joins import join_small, max_broadcast_rows, skew_join
-from churnscope.operators.local import fetch_within
-from churnscope.operators.numbering import DEFAULT_SMALL_ROWS, SMALL_ROWS_CONF, Numbered, dense_number
+from churnscope.operators.local import fetch_within, from_arrow
+from churnscope.operators.numbering import (DEFAULT_SMALL_ROWS, SMALL_ROWS_CONF, Numbered,
+                                            dense_number, number_local)
 from churnscope.schemas import DEMOGRAPHIC_COLUMNS, FACT_COLUMNS, GOLD_COLUMNS
 
 CUSTOMER_COLUMNS = ["customer_id", *DEMOGRAPHIC_COLUMNS]
@@ -24,6 +26,7 @@ PAYMENT_COLUMNS = ["payment_method", "paperless_billing"]
 DIMENSIONS = {"dim_customer": (CUSTOMER_COLUMNS, "customer_key"),
               "dim_contract": (CONTRACT_COLUMNS, "contract_key"),
               "dim_payment": (PAYMENT_COLUMNS, "payment_key")}
+SMALL_DIMENSIONS = ("dim_contract", "dim_payment")
 
 
 class Star:
@@ -47,6 +50,9 @@ class Star:
     def _dimension(self, name: str) -> DataFrame:
         if name in self._stored:
             return self._stored[name]
+        if name in SMALL_DIMENSIONS and name not in self._numbered:
+            self._numbered.update(small_dimensions(self.stg))
+            self.rows.update({n: d.rows for n, d in self._numbered.items()})
         if name not in self._numbered:
             columns, key = DIMENSIONS[name]
             self._numbered[name] = dimension(self.stg, columns, key,
@@ -110,6 +116,33 @@ def dimension(stg: DataFrame, columns: list[str], key: str, expect_small: bool =
     return dense_number(stg.select(*columns).distinct(), columns, key, expect_small=expect_small)
 
 
+def small_dimensions(stg: DataFrame) -> dict[str, Numbered]:
+    """The contract and payment dimensions from one pass over staging.
+
+    One grouping-sets aggregation yields the distinct rows of both; when each
+    is within the lookup bound they are fetched together and numbered
+    locally. Otherwise each is numbered on its own by the distributed path.
+    """
+    spark = stg.sparkSession
+    bound = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
+    cols = [c for name in SMALL_DIMENSIONS for c in DIMENSIONS[name][0]]
+    sets = [[F.col(c) for c in DIMENSIONS[name][0]] for name in SMALL_DIMENSIONS]
+    both = stg.groupingSets(sets, *cols).agg(F.grouping_id().alias("_set"))
+    table = both.limit(2 * bound + 1).toArrow()
+    out = {}
+    for name in SMALL_DIMENSIONS:
+        columns, key = DIMENSIONS[name]
+        own_set = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in columns)
+        if table.num_rows <= 2 * bound:
+            rows = table.filter(pc.equal(table["_set"], own_set)).select(columns)
+            if rows.num_rows <= bound:
+                local = from_arrow(spark, rows, stg.select(*columns).schema)
+                out[name] = number_local(local, columns, key, rows.num_rows)
+                continue
+        out[name] = dimension(stg, columns, key, expect_small=True)
+    return out
+
+
 def customer_dimension(stg: DataFrame) -> Numbered:
     return dimension(stg, CUSTOMER_COLUMNS, "customer_key")
 
