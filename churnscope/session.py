@@ -13,11 +13,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution with skew splitting,
-# UTC timestamps and exact (ANSI) arithmetic. HotSpot never JIT-compiles a
+# UTC timestamps and exact (ANSI) arithmetic. Streaming state (deduplication
+# of every change id, which late events forbid expiring) lives in RocksDB on
+# local disk, not on the executor heap. HotSpot never JIT-compiles a
 # method above 8000 bytecodes, so generated code is split below that size
 # instead of running interpreted.
 RECOMMENDED_CONF = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
