@@ -10,6 +10,7 @@ import pytest
 from churnscope import jobs
 from churnscope.operators import changes
 from churnscope.plans import report_sql as sql
+from churnscope.sources import csv_lines
 from churnscope.streaming import merge, weekly
 
 CASES = {
@@ -66,6 +67,7 @@ CASES = {
     "quality_report": (jobs.quality_report, sql.QUALITY_REPORT_SQL),
     "warehouse_load": (jobs.warehouse_load, sql.WAREHOUSE_LOAD_SQL),
     "table_profile": (jobs.table_profile, sql.TABLE_PROFILE_SQL),
+    "csv_line_errors": (jobs.csv_line_errors, csv_lines.CSV_LINE_ERRORS_SQL),
     "change_dedup": (jobs.change_dedup, changes.CHANGE_DEDUP_SQL),
     "contract_transitions": (jobs.contract_transitions, changes.CONTRACT_TRANSITIONS_SQL),
     "change_lag_summary": (jobs.change_lag_summary, changes.CHANGE_LAG_SUMMARY_SQL),
