@@ -69,6 +69,7 @@ CASES = {
     "table_profile": (jobs.table_profile, sql.TABLE_PROFILE_SQL),
     "csv_line_errors": (jobs.csv_line_errors, csv_lines.CSV_LINE_ERRORS_SQL),
     "landing_load": (jobs.landing_load, csv_lines.LANDING_LOAD_SQL),
+    "bronze_load": (jobs.bronze_load, csv_lines.BRONZE_LOAD_SQL),
     "change_dedup": (jobs.change_dedup, changes.CHANGE_DEDUP_SQL),
     "contract_transitions": (jobs.contract_transitions, changes.CONTRACT_TRANSITIONS_SQL),
     "change_lag_summary": (jobs.change_lag_summary, changes.CHANGE_LAG_SUMMARY_SQL),
