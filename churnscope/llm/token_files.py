@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,7 @@ def unpack(words: np.ndarray, block_words: np.ndarray, n: int) -> np.ndarray:
 class PieceIds:
     """Ids of texts as little-endian 32-bit integers; remembers up to ``limit`` pieces."""
 
-    def __init__(self, tokenizer: str, limit: int = 400_000):
+    def __init__(self, tokenizer: str, limit: int = 1_000_000):
         self.tokenizer, self.limit = tokenizer, limit
         self.ids: dict[str, bytes] = {}
         self.special = [t.content for t in
@@ -109,6 +110,12 @@ class PieceIds:
         return b"".join(ids)
 
 
+@lru_cache(maxsize=1)
+def piece_ids(tokenizer: str) -> PieceIds:
+    """What this process has encoded so far, kept from task to task."""
+    return PieceIds(tokenizer)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                       ids_per_row: int = 250_000) -> None:
     """Encode every text and write the packed ids to ``path`` in ascending ``doc_id`` order.
@@ -121,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part, start = PieceIds(tokenizer), TaskContext.get().partitionId(), 0
+        known, part, start = piece_ids(tokenizer), TaskContext.get().partitionId(), 0
         doc_ids: list = []
         ids: list[bytes] = []
 
