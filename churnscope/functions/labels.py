@@ -13,7 +13,7 @@ def count_label(value: Column) -> Column:
 
 def percent_label(value: Column) -> Column:
     """A rate with one decimal digit and a percent sign: ``26.6%``."""
-    return F.concat(F.format_string("%.1f", value.cast("double")), F.lit("%"))
+    return F.when(value.isNotNull(), F.format_string("%.1f%%", value.cast("double")))
 
 
 def money_label(value: Column) -> Column:
@@ -23,4 +23,4 @@ def money_label(value: Column) -> Column:
 
 def delta_label(value: Column) -> Column:
     """A difference in percentage points: ``16.1pp vs overall``."""
-    return F.concat(F.format_string("%.1f", value.cast("double")), F.lit("pp vs overall"))
+    return F.when(value.isNotNull(), F.format_string("%.1fpp vs overall", value.cast("double")))

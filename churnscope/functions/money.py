@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from churnscope.schemas import MONEY
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 WIDE = "decimal(38,0)"
 
