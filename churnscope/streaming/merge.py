@@ -67,11 +67,18 @@ def current(spark: SparkSession, path: str) -> DataFrame:
 
 def bucket_kpis(table: DataFrame) -> DataFrame:
     """Per bucket: live rows, churned rows and lost monthly revenue."""
-    live = table.where(~F.col(DELETED))
-    return live.groupBy(BUCKET).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.coalesce(F.col("churn") == "Yes", F.lit(False))).alias("churned"),
-        F.sum(F.when(F.col("churn") == "Yes", F.col("monthly_charges"))).alias("revenue_lost"))
+    live = ~F.col(DELETED)  # a bucket whose customers are all deleted keeps a row, with zeros
+    churned = live & F.coalesce(F.col("churn") == "Yes", F.lit(False))
+    return table.groupBy(BUCKET).agg(
+        F.count_if(live).alias("customers"), F.count_if(churned).alias("churned"),
+        F.sum(F.when(churned, F.col("monthly_charges"))).alias("revenue_lost"))
+
+
+def refresh_kpis(spark: SparkSession, path: str, buckets: list[int]) -> None:
+    """Replace the stored figures of these buckets by those of the merged table."""
+    (bucket_kpis(spark.read.parquet(path).where(F.col(BUCKET).isin(buckets)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(kpi_path(path)))
 
 
 def _new_images(winners: DataFrame, buckets: int) -> DataFrame:
@@ -106,18 +113,19 @@ def merge_batch(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) ->
                .where(F.col("_v").isNull() | F.col("_v")[AT].isNull() | (event_v > F.col("_v")))
                .drop("_v")).checkpoint()
     n_winners = winners.count()
+    seen = [r[0] for r in latest.select(BUCKET).distinct().collect()]  # at most `buckets`
     if n_winners == 0:
+        # A replay after a stop between the two writes: the table is new, its figures may not be.
+        refresh_kpis(spark, path, seen)
         return 0
-    touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]  # at most `buckets`
+    touched = [r[0] for r in winners.select(BUCKET).distinct().collect()]
     kept = skew_join(table.where(F.col(BUCKET).isin(touched)),
                      winners.select(F.col("customerID").alias("customer_id")),
                      "customer_id", "left_anti")
     rebuilt = kept.unionByName(_new_images(winners, buckets)).checkpoint()
     (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
-    (bucket_kpis(spark.read.parquet(path).where(F.col(BUCKET).isin(touched)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(kpi_path(path)))
+    refresh_kpis(spark, path, seen)
     return n_winners
 
 
