@@ -59,7 +59,14 @@ def gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
-    """The star built lazily from the raw extract: staging, three dimensions and the fact."""
+    """The star that reports read.
+
+    ``churnscope.starRoot`` names the folder of a finished refresh, whose stored
+    star then serves all reports. Without it the star is built from the raw
+    extract, as far as the report needs it.
+    """
+    if root := spark.conf.get("churnscope.starRoot", None):
+        return refresh_plan.stored_star(spark, root)
     return build_star(gold_rows(spark, data_dir))
 
 
@@ -294,9 +301,9 @@ def _refreshed(spark: SparkSession, data_dir: str, label: str) -> refresh_plan.R
 
 
 def fact_churn_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the refresh and return the stored churn fact."""
-    done = _refreshed(spark, data_dir, "fact_churn_build")
-    return spark.read.parquet(done.paths["fact_churn"])
+    """Write the layers and the star; return the stored churn fact."""
+    return refresh_plan.build_tables(extract(spark, data_dir),
+                                     run_dir(spark, "fact_churn_build"))[1]["fact_churn"]
 
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +324,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     export = refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
     names = warehouse.create_layers(spark, f"{root}/warehouse")
     warehouse.load_by_name(spark, names["gold"], export)
+    log.info("rows by layer: %s", {layer: spark.table(name).count() for layer, name in names.items()})
     return spark.table(names["gold"])
 
 
@@ -406,12 +414,15 @@ def csv_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the export lines into the typed bronze table (replaced each run)."""
     root = run_dir(spark, "bronze_load")
-    typed = csv_lines.type_extract(_landed(spark, data_dir).rows)
+    landed = _landed(spark, data_dir)
+    typed = csv_lines.type_extract(landed.rows)
     write_table(typed.rows, f"{root}/bronze")
     write_table(typed.rejected, f"{root}/bronze_rejected")
     bronze = spark.read.parquet(f"{root}/bronze")
+    rejected = (spark.read.parquet(f"{root}/bronze_rejected").count()
+                + landed.line_errors.count() + landed.file_errors.count())
     log.info("bronze: %d rows, %d columns, %d rejected lines", bronze.count(),
-             len(bronze.columns), spark.read.parquet(f"{root}/bronze_rejected").count())
+             len(bronze.columns), rejected)
     return bronze
 
 

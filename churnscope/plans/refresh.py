@@ -12,13 +12,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators.cleaning import add_features, clean
 from churnscope.operators.quality import quality_report
 from churnscope.operators.numbering import Numbered
-from churnscope.plans.star import build_star, fact_churn, read_star, stage
+from churnscope.plans.star import Star, build_star, fact_churn, read_star, stage
 from churnscope.schemas import EXTRACT_COLUMNS
 from churnscope.sources.tables import publish_view, write_table
 
@@ -68,8 +68,8 @@ def publish_staging(export: DataFrame, name: str = "stg_customers") -> DataFrame
     return publish_view(stage(export), name)
 
 
-def refresh(extract: DataFrame, root: str) -> Refreshed:
-    """Run the whole chain from a raw extract into Parquet tables under ``root``."""
+def build_tables(extract: DataFrame, root: str) -> tuple[dict, dict, dict, dict]:
+    """Write the layers and the star under ``root``; their paths, tables, key counts and metrics."""
     spark = extract.sparkSession
     p = layer_paths(root)
     write_table(extract.select(*EXTRACT_COLUMNS), p["bronze"])
@@ -87,7 +87,15 @@ def refresh(extract: DataFrame, root: str) -> Refreshed:
                       Numbered(stored["dim_payment"], star.rows["dim_payment"]))
     write_table(fact, p["fact_churn"])
     tables = {"stg_customers": stg, **stored, "fact_churn": spark.read.parquet(p["fact_churn"])}
-    write_table(quality_report(tables, rows=star.rows), p["quality_report"])
+    return p, {"bronze": bronze, **tables}, star.rows, metrics
+
+
+def refresh(extract: DataFrame, root: str) -> Refreshed:
+    """Run the whole chain from a raw extract into Parquet tables under ``root``."""
+    spark = extract.sparkSession
+    p, written, rows, metrics = build_tables(extract, root)
+    bronze, tables = written["bronze"], {n: t for n, t in written.items() if n != "bronze"}
+    write_table(quality_report(tables, rows=rows), p["quality_report"])
     quality = spark.read.parquet(p["quality_report"])
     sources = {"bronze": bronze, "silver": spark.read.parquet(p["silver"]),
                "gold": spark.read.parquet(p["gold"]), **tables}
@@ -100,6 +108,8 @@ def refresh(extract: DataFrame, root: str) -> Refreshed:
     return Refreshed(paths, counts, quality, metrics)
 
 
-def stored_star(spark, paths: dict[str, str]):
-    """The star written by ``refresh``, read back from its folders."""
+def stored_star(spark: SparkSession, root: str) -> Star:
+    """The star that ``refresh`` wrote under ``root``."""
+    paths = layer_paths(root)
+    paths["stg_customers"] = paths["gold_export"]
     return read_star(spark, {n: paths[n] for n in STAR_TABLES})

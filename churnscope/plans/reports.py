@@ -32,13 +32,13 @@ def _by(star: Star, by: str) -> DataFrame:
 # Headline figures -----------------------------------------------------------
 
 def churn_overall(star: Star) -> DataFrame:
-    return summarize(star.measure_fact).select(
+    return summarize(star.measures).select(
         F.col(N).alias("total_customers"), F.col(C).alias("churned_customers"),
         rate(2).alias("churn_rate_pct"))
 
 
 def revenue_at_risk(star: Star) -> DataFrame:
-    agg = star.measure_fact.agg(F.sum("revenue_lost").alias(L),
+    agg = star.measures.agg(F.sum("revenue_lost").alias(L),
                         F.sum("monthly_charges").alias("charges"),
                         F.count("monthly_charges").alias("charged"))
     return agg.select(lost(2).alias("total_revenue_lost"),
@@ -47,13 +47,13 @@ def revenue_at_risk(star: Star) -> DataFrame:
 
 
 def kpi_summary(star: Star) -> DataFrame:
-    return summarize(star.measure_fact).select(
+    return summarize(star.measures).select(
         F.col(N).alias("total"), F.col(C).alias("churned"), rate(1).alias("churn_pct"),
         lost(0).alias("monthly_lost"), lost(0, 12).alias("annual_lost"))
 
 
 def churned_vs_retained(star: Star) -> DataFrame:
-    s = summarize(star.measure_fact)
+    s = summarize(star.measures)
     churned, retained = F.col(C), F.col(N) - F.col(C)
     total = churned + retained
     return s.select(churned.alias("churned"), retained.alias("retained"), total.alias("total")).select(
@@ -113,7 +113,7 @@ def with_lifecycle_position(df: DataFrame, label: str) -> DataFrame:
 
 def series_tenure(star: Star) -> DataFrame:
     s = _by(star, "tenure_bucket").select("tenure_bucket", rate(1).alias("churn_pct"))
-    return with_lifecycle_position(s, "tenure_bucket").orderBy("position")
+    return s.withColumn("position", lifecycle_rank(F.col("tenure_bucket"))).orderBy("position")
 
 
 def series_revenue(star: Star) -> DataFrame:
@@ -122,7 +122,8 @@ def series_revenue(star: Star) -> DataFrame:
 
 
 def lifecycle_order(star: Star) -> DataFrame:
-    return with_lifecycle_position(churn_by_tenure(star), "tenure_bucket").orderBy("position")
+    return churn_by_tenure(star).withColumn(
+        "position", lifecycle_rank(F.col("tenure_bucket"))).orderBy("position")
 
 
 def rank_segments(star: Star) -> DataFrame:

@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators.joins import join_small, max_broadcast_rows, skew_join
-from churnscope.operators.local import fetch_within, from_arrow
+from churnscope.operators.joins import join_small, skew_join
+from churnscope.operators.local import from_arrow
 from churnscope.operators.numbering import (DEFAULT_SMALL_ROWS, SMALL_ROWS_CONF, Numbered,
                                             dense_number, number_local)
 from churnscope.schemas import DEMOGRAPHIC_COLUMNS, FACT_COLUMNS, GOLD_COLUMNS
+from churnscope.session import run_dir
 
 CUSTOMER_COLUMNS = ["customer_id", *DEMOGRAPHIC_COLUMNS]
 CONTRACT_COLUMNS = ["contract", "tenure_bucket"]
@@ -95,11 +96,20 @@ class Star:
             return self.fact.drop("customer_key")
         if "measure" not in self._facts:
             self._facts["measure"] = _with_small_keys(
-                repeat_per_variant(self.stg), self.small_dimension("dim_contract"),
+                self.measures, self.small_dimension("dim_contract"),
                 self.small_dimension("dim_payment")).select(
                 *[c for c in FACT_COLUMNS if c != "customer_key"])
         return self._facts["measure"]
 
+    @property
+    def measures(self) -> DataFrame:
+        """Fact rows for figures over all customers, which need no dimension."""
+        if "fact_churn" in self._stored:
+            return self._stored["fact_churn"]
+        if "rows" not in self._facts:
+            self._facts["rows"] = repeat_per_variant(self.stg)
+        return self._facts["rows"]
+
     def tables(self) -> dict[str, DataFrame]:
         return {"stg_customers": self.stg, "dim_customer": self.dim_customer,
                 "dim_contract": self.dim_contract, "dim_payment": self.dim_payment,
@@ -164,22 +174,14 @@ def repeat_per_variant(stg: DataFrame) -> DataFrame:
     """Staging rows repeated once per demographic variant of their customer id.
 
     Only ids with several variants multiply rows, so they alone are joined
-    back: broadcast when their number is within a checked bound (staging is
-    then never shuffled), otherwise by a hot-key-aware shuffle join.
+    back. They are stored once; from the stored size the planner sees whether
+    to broadcast them, and adaptive execution splits a hot id otherwise.
     """
-    variants = stg.select(*CUSTOMER_COLUMNS).distinct()
-    multi = (variants.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_variants"))
-             .where(F.col("_variants") > 1))
-    spark = stg.sparkSession
-    bound = int(spark.conf.get(SMALL_ROWS_CONF, str(DEFAULT_SMALL_ROWS)))
-    fetched = fetch_within(multi, bound)
-    if fetched is not None:
-        # Within the lookup bound: ship the few ids as a local relation.
-        joined = stg.join(F.broadcast(fetched[0]), "customer_id", "left")
-    elif multi.count() <= max_broadcast_rows(spark):
-        joined = stg.join(F.broadcast(multi), "customer_id", "left")
-    else:
-        joined = skew_join(stg, multi, "customer_id", "left")
+    path = run_dir(stg.sparkSession, "variants")
+    (stg.select(*CUSTOMER_COLUMNS).distinct()
+     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_variants"))
+     .where(F.col("_variants") > 1).write.parquet(path))
+    joined = stg.join(stg.sparkSession.read.parquet(path), "customer_id", "left")
     copies = F.sequence(F.lit(1), F.coalesce(F.col("_variants"), F.lit(1)).cast("long"))
     return joined.withColumn("_copy", F.explode(copies)).drop("_variants", "_copy")
 
