@@ -59,11 +59,16 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                                         tokenizer_file("word_bpe_49k.json"), digests=True)
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
-    """Learned from the labels outside the held-out fifth."""
+def quality_model(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> quality.QualityModel:
+    """Learned from up to ``rows`` labels outside the held-out fifth, picked by a hash of their ids.
+
+    So few labels are broadcast, and no text of ``docs`` is shuffled to meet them.
+    """
     known = (labels.where((fold("doc_id", 5) != 0) & F.col("quality").isNotNull())
-             .select("doc_id", F.col("quality").alias("label")))
-    return quality.fit_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
+             .select("doc_id", F.col("quality").alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
+    return quality.fit_quality_model(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"),
+                                     rows)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
