@@ -12,14 +12,15 @@ checkpoint folder.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import changes, model, profile, quality, sketches
+from churnscope.operators import changes, history, model, profile, quality, sketches
 from churnscope.operators.cleaning import add_features, clean
 from churnscope.plans import dashboard as dashboard_plan
 from churnscope.plans import refresh as refresh_plan
-from churnscope.plans import reports
+from churnscope.plans import drivers, reports
 from churnscope.plans.star import Star, build_star
 from churnscope.session import run_dir
 from churnscope.sources import csv_lines, warehouse
@@ -250,6 +251,36 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview_rows(gold_rows(spark, data_dir))
 
 
+def churn_by_service_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by how many of the six add-on services a customer holds."""
+    return drivers.churn_by_service_count(gold_rows(spark, data_dir))
+
+
+def charge_band_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lost revenue per tenth of the monthly charges."""
+    return drivers.charge_band_churn(gold_rows(spark, data_dir))
+
+
+def contract_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still subscribed after each month of tenure, per contract."""
+    return drivers.contract_survival(gold_rows(spark, data_dir))
+
+
+def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber attributes ranked by how strongly each is associated with churn."""
+    return drivers.churn_driver_ranking(gold_rows(spark, data_dir))
+
+
+def campaign_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remaining customers to contact for each of the three retention campaigns."""
+    return drivers.campaign_targets(gold_rows(spark, data_dir))
+
+
+def churn_model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more churn the model's highest-scored tenths hold, among unseen customers."""
+    return drivers.churn_model_lift(gold_rows(spark, data_dir))
+
+
 # Layer builds ------------------------------------------------------------------
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,6 +478,32 @@ def change_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.lag_summary(_changes(spark, data_dir))
 
 
+def subscriber_state_as_of(spark: SparkSession, data_dir: str,
+                           instant: datetime = datetime(2026, 4, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """The subscriber table as it stood at ``instant``."""
+    return history.state_as_of(silver_rows(spark, data_dir), _changes(spark, data_dir), instant)
+
+
+def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each subscriber with its period of validity; return the stored table."""
+    path = f"{run_dir(spark, 'subscriber_history')}/subscriber_history"
+    write_table(history.subscriber_history(silver_rows(spark, data_dir), _changes(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline churn figures at the end of each month in which a subscriber changed."""
+    feed = _changes(spark, data_dir)
+    return history.monthly_trend(history.subscriber_history(silver_rows(spark, data_dir), feed), feed)
+
+
+def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, how gold changes when the change feed is merged before the refresh."""
+    before = gold_build(spark, data_dir)
+    merged = history.state_as_of(silver_rows(spark, data_dir), _changes(spark, data_dir))
+    return history.refresh_diff(before, add_features(merged))
+
+
 # Streams over the change feed -----------------------------------------------------
 
 def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
