@@ -12,6 +12,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from churnscope.operators import changes, history, model, profile, quality, sket
 from churnscope.operators.cleaning import add_features, clean
 from churnscope.plans import dashboard as dashboard_plan
 from churnscope.plans import refresh as refresh_plan
-from churnscope.plans import drivers, reports
+from churnscope.plans import drivers, publish, reports
 from churnscope.plans.star import Star, build_star
 from churnscope.session import run_dir
 from churnscope.sources import csv_lines, warehouse
@@ -451,12 +452,21 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(typed.rejected, f"{root}/bronze_rejected")
     bronze = spark.read.parquet(f"{root}/bronze")
     rejected = (spark.read.parquet(f"{root}/bronze_rejected").count()
-                + landed.line_errors.count() + landed.file_errors.count())
+                + landed.line_errors.count() + landed.file_errors.where("is_data").count())
     log.info("bronze: %d rows, %d columns, %d rejected lines", bronze.count(),
              len(bronze.columns), rejected)
     return bronze
 
 
+def export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, name and check every layer and mart table from the export lines; their row counts.
+
+    The tables' files go to a new folder in the session's warehouse.
+    """
+    root = f"{spark.conf.get('spark.sql.warehouse.dir')}/churnscope-{uuid.uuid4().hex[:12]}"
+    return publish.export_refresh(read_input(spark, data_dir, "extract_lines"), root)
+
+
 # Change feed ---------------------------------------------------------------------
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,12 +68,18 @@ def publish_staging(export: DataFrame, name: str = "stg_customers") -> DataFrame
     return publish_view(stage(export), name)
 
 
-def build_tables(extract: DataFrame, root: str) -> tuple[dict, dict, dict, dict]:
-    """Write the layers and the star under ``root``; their paths, tables, key counts and metrics."""
+def build_tables(extract: DataFrame, root: str,
+                 stored: bool = False) -> tuple[dict, dict, dict, dict]:
+    """Write the layers and the star under ``root``; their paths, tables, key counts and metrics.
+
+    With ``stored``, ``extract`` is read from a stored table, which then serves as bronze.
+    """
     spark = extract.sparkSession
     p = layer_paths(root)
-    write_table(extract.select(*EXTRACT_COLUMNS), p["bronze"])
-    bronze = spark.read.parquet(p["bronze"])
+    bronze = extract.select(*EXTRACT_COLUMNS)
+    if not stored:
+        write_table(bronze, p["bronze"])
+        bronze = spark.read.parquet(p["bronze"])
     metrics = build_silver(bronze, p["silver"], p["silver_quarantine"])
     export = build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
     stg = publish_staging(export)

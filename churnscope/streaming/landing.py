@@ -21,7 +21,7 @@ LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 OUTPUT_SCHEMAS = {
     "landing": ", ".join(f"{c} string" for c in EXTRACT_COLUMNS) + ", file_name string, line_no bigint",
     "csv_line_errors": "file_name string, line_no bigint, line string, field_count int, reason string",
-    "csv_file_errors": "file_name string, line_no bigint, line string, reason string",
+    "csv_file_errors": "file_name string, line_no bigint, line string, reason string, is_data boolean",
 }
 
 
