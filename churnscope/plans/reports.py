@@ -126,12 +126,43 @@ def lifecycle_order(star: Star) -> DataFrame:
         "position", lifecycle_rank(F.col("tenure_bucket"))).orderBy("position")
 
 
+EVERYTHING = "everything"
+
+
+def keyed_totals(star: Star, how: str) -> DataFrame:
+    """n, c and L per contract and payment key, with the attributes of both.
+
+    Facts are added up by their keys first, so the joins and whatever is rolled
+    up from here see only as many rows as there are pairs of keys.
+    """
+    totals = summarize(star.measure_fact, ["contract_key", "payment_key"])
+    for name, key in (("dim_contract", "contract_key"), ("dim_payment", "payment_key")):
+        small = star.small_dimension(name)
+        totals = join_small(totals, small.df.withColumn(f"in_{name}", F.lit(True)), key, how, small.rows)
+    return totals
+
+
+def breakdown_totals(star: Star) -> DataFrame:
+    """n, c and L per ``dimension`` and ``label`` of the three breakdowns, and over everything.
+
+    A breakdown leaves out facts without a row in its dimension; the total has them.
+    """
+    def part(dimension: str, label: F.Column, held: F.Column) -> F.Column:
+        return F.struct(F.lit(dimension).alias("dimension"), label.alias("label"), held.alias("held"))
+
+    parts = F.explode(F.array(
+        part(EVERYTHING, F.lit(None).cast("string"), F.lit(True)),
+        part("contract", F.col("contract"), F.col("in_dim_contract")),
+        part("tenure_bucket", F.col("tenure_bucket"), F.col("in_dim_contract")),
+        part("payment_method", F.col("payment_method"), F.col("in_dim_payment"))))
+    return (keyed_totals(star, "left").select(N, C, L, parts.alias("part")).where("part.held")
+            .groupBy("part.dimension", "part.label").agg(*(F.sum(m).alias(m) for m in (N, C, L))))
+
+
 def rank_segments(star: Star) -> DataFrame:
     """Every breakdown's segments ranked by churn rate within the breakdown."""
-    parts = [churn_by(star, by).select(F.lit(by).alias("dimension"),
-                                       F.col(by).alias("label"), "churn_rate_pct")
-             for by in ("contract", "tenure_bucket", "payment_method")]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = breakdown_totals(star).where(F.col("dimension") != EVERYTHING).select(
+        "dimension", "label", rate(2).alias("churn_rate_pct"))
     w = Window.partitionBy("dimension").orderBy(F.col("churn_rate_pct").desc_nulls_last(),
                                                 F.col("label").asc_nulls_last())
     return rows.withColumn("position", F.row_number().over(w).cast("int"))
@@ -197,9 +228,8 @@ def churn_by_demographics(star: Star) -> DataFrame:
 
 
 def churn_cube(star: Star) -> DataFrame:
-    facts = contract_payment_facts(star)
-    agg = facts.cube("contract", "tenure_bucket", "payment_method").agg(
-        F.count(F.lit(1)).alias(N), F.sum("churn_flag").cast("long").alias(C))
+    agg = keyed_totals(star, "inner").cube("contract", "tenure_bucket", "payment_method").agg(
+        F.sum(N).alias(N), F.sum(C).alias(C))
     return agg.select("contract", "tenure_bucket", "payment_method", F.col(N).alias("customers"),
                       F.col(C).alias("churned"), rate(2).alias("churn_rate_pct"))
 

@@ -47,3 +47,9 @@ def test_numbering_in_one_task_only_below_the_bound(spark, small_dir):
     numbered = dense_number(stg.select("contract", "tenure_bucket").distinct(),
                             ["contract", "tenure_bucket"], "k", expect_small=True)
     assert numbered.rows <= 100_000
+
+
+def test_facts_are_scanned_once_for_all_breakdowns(spark, small_dir):
+    once = plan(jobs.star(spark, small_dir).measure_fact).count("FileScan parquet")
+    for job in (jobs.dashboard_refresh, jobs.rank_segments, jobs.churn_cube):
+        assert plan(job(spark, small_dir)).count("FileScan parquet") == once, job.__name__
