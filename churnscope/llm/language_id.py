@@ -19,6 +19,7 @@ SIZE = 1 << 12  # hashed n-grams
 # Anything in ASCII but a letter parts words.
 LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 UNKNOWN = "und"
+FULL_SIZE = 200  # characters; shorter texts lie farther from any centroid
 
 
 def ngram_counts(texts: list[str]) -> np.ndarray:
@@ -61,13 +62,14 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 def fit_language_model(labelled: DataFrame, per_language: int = 300,
                        clusters: int = 4) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of ``labelled``; rows with a null in either are left out.
+    """Learn from ``text`` and ``lang`` of ``labelled``.
 
-    At most ``per_language`` texts of each language are used, picked at random. A
-    text is rejected when it is less than half as close to a centroid as the
-    farthest of those. No labelled rows give a model that knows no language.
+    Rows with a null in either or without a letter are left out. At most
+    ``per_language`` texts of each language are used, picked at random. A text is
+    rejected when it is less than a third as close to a centroid as 95% of the full-size
+    texts of every language. No labelled rows give a model that knows no language.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     share = F.coalesce(*(F.when(F.col("lang") == lang, min(1.0, 2 * per_language / n))
                          for lang, n in counts.items()), F.lit(0.0))
@@ -76,13 +78,15 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300,
     counts_of = ngram_counts(list(sample["text"]))
     idf = np.log((1 + len(sample)) / (1 + (counts_of > 0).sum(axis=0))).astype(np.float32) + 1
     rows, lang = unit(np.log1p(counts_of) * idf), sample["lang"].to_numpy()
+    full = np.array([len(text) >= FULL_SIZE for text in sample["text"]], bool)
     centroids, languages, closest = [np.zeros((0, SIZE), np.float32)], [], [1.0]
     for name in sorted(set(lang)):
         own = rows[lang == name]
         centroids.append(cluster(own, clusters))
         languages += [name] * len(centroids[-1])
-        closest.append(float((own @ centroids[-1].T).max(axis=1).min()))
-    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, min(closest) / 2)
+        near, long = (own @ centroids[-1].T).max(axis=1), full[lang == name]
+        closest.append(float(np.quantile(near[long] if long.any() else near, 0.05)))
+    return LanguageModel(idf, np.vstack(centroids).astype(np.float32), languages, min(closest) / 3)
 
 
 def language(text: Column, model: LanguageModel) -> Column:
@@ -90,7 +94,7 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     ``score`` is the cosine to the nearest centroid, 0 to 1. Null texts and texts
     without a letter are ``und`` with score 0 and not accepted. Short texts lie
-    farther from any centroid, so below 200 characters the bar sinks in proportion.
+    farther from any centroid, so below ``FULL_SIZE`` the bar sinks in proportion.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
     kind = (StructType().add("lang_pred", StringType()).add("score", DoubleType())
@@ -110,7 +114,7 @@ def language(text: Column, model: LanguageModel) -> Column:
                 best = near.max(axis=1).clip(0, 1).astype(float)
                 out.loc[part, "lang_pred"] = [known.languages[i] for i in near.argmax(axis=1)]
                 out.loc[part, "score"] = best
-                out.loc[part, "accepted"] = best >= known.least * np.minimum(1, sizes / 200)
+                out.loc[part, "accepted"] = best >= known.least * np.minimum(1, sizes / FULL_SIZE)
             yield out
 
     return predict(text)

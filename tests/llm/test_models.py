@@ -20,6 +20,19 @@ def test_held_out_languages_and_odd_texts(spark, data_root, odd_docs, empty_docs
     assert odd_docs.select(language_id.language(F.col("text"), nothing)["lang_pred"]).distinct().count() == 1
 
 
+def test_long_text_in_an_unknown_language_is_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text", "lang")
+    # Made-up labelled rows that tell nothing about their language.
+    empty = spark.createDataFrame([("", "es"), ("123", "es"), ("A.", "es"), ("De.", "fr")], "text string, lang string")
+    model = language_id.fit_language_model(docs.union(empty))
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki "
+               "ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä. ") * 3
+    far = spark.createDataFrame([(finnish,)], "text string")
+    assert not far.select(language_id.language(F.col("text"), model)["accepted"]).first()[0]
+    known = docs.where(F.col("text").rlike("[a-z]")).select(language_id.language(F.col("text"), model)["accepted"].alias("a"))
+    assert known.where("not a").count() == 0
+
+
 def test_held_out_quality_and_odd_texts(spark, data_root, odd_docs, empty_docs):
     data_dir = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
