@@ -9,7 +9,7 @@ listed in an index under its rarest token, and verified on the URLs that have it
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnscope.llm.words import lower_ascii
 from churnscope.session import run_dir
@@ -41,7 +41,9 @@ def explicit_rule(host: Column, path: Column, rules: list[str]) -> Column:
 def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
     """``tokens, rare, blocks, certainty`` of association rules from ``tokens`` to ``verdict``.
 
-    A rule is left out if one with fewer of its tokens is as certain.
+    A rule is left out if one with fewer of its tokens is as certain. So is one from
+    host labels alone if all URLs it was learned from share a path segment: the
+    verdict may be due to that segment and tells nothing of the host's other pages.
     """
     spark = labelled.sparkSession
     schema = "tokens array<string>, rare string, blocks boolean, certainty double"
@@ -51,11 +53,16 @@ def mine_rules(labelled: DataFrame, support: float, confidence: float) -> DataFr
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     single = (model.freqItemsets.where(F.size("items") == 1)
               .select(F.col("items")[0].alias("token"), "freq"))
-    found = (model.associationRules.where(F.col("consequent")[0].startswith("="))
-             .where(~F.exists("antecedent", lambda t: t.startswith("=")))
-             .select(F.array_sort("antecedent").alias("tokens"),
-                     (F.col("consequent")[0] == "=block").alias("blocks"),
-                     F.col("confidence").alias("certainty")))
+    told = F.col("consequent")[0]
+    one_segment = (F.forall("antecedent", lambda t: t.startswith("."))
+                   & told.startswith("/") & (F.col("confidence") == 1))
+    found = (model.associationRules.where(~F.exists("antecedent", lambda t: t.startswith("=")))
+             .where(told.startswith("=") | one_segment)
+             .select(F.array_sort("antecedent").alias("tokens"), told.alias("told"),
+                     F.col("confidence").alias("certainty"))
+             .withColumn("narrow", F.max(F.col("told").startswith("/")).over(Window.partitionBy("tokens")))
+             .where(F.col("told").startswith("=") & ~F.col("narrow"))
+             .select("tokens", (F.col("told") == "=block").alias("blocks"), "certainty"))
     folder = run_dir(spark, "url-rules")
     (found.select("*", F.explode("tokens").alias("token")).join(single, "token")
      .groupBy("tokens", "blocks", "certainty").agg(F.min_by("token", F.struct("freq", "token")).alias("rare"))
@@ -76,9 +83,8 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], support: fl
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
     ``pages`` needs ``page_id`` and ``url``. ``rule`` is the explicit rule that
-    decides, else null. Other URLs follow the most certain mined rule that fits,
-    of equals the one with most tokens, then a blocking one; without any they are
-    allowed. ``support`` and ``confidence`` are least shares of labelled URLs.
+    decides, else null. Other URLs follow the most certain mined rule that fits;
+    if equally certain ones disagree, or without any, they are allowed. ``support`` and ``confidence`` are least shares of labelled URLs.
     """
     host, path = url_parts(F.col("url"))
     urls = (pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -97,8 +103,8 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], support: fl
                  .select("*", F.explode_outer(open_tokens).alias("token")))
     matched = looked_up.join(rules, (F.col("token") == F.col("rare")) & (
         F.size(F.array_except("needed", "tokens")) == 0), "left")
-    best = F.max(F.when(F.col("rare").isNotNull(), F.struct("certainty", F.size("needed"), "blocks")))
+    best = F.max(F.when(F.col("rare").isNotNull(), F.struct("certainty", (~F.col("blocks")).alias("allows"))))
     return (matched.groupBy("row", "page_id", "host", "path", "rule", "verdict")
-            .agg(best["blocks"].alias("blocks"))
+            .agg((~best["allows"]).alias("blocks"))
             .select("page_id", "host", "path", "rule", F.coalesce(
                 "verdict", F.when(F.col("blocks"), "block").otherwise("allow")).alias("verdict")))

@@ -71,3 +71,22 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.where("false"), allow, block).count() == 0
     repeated = url_rules.judge_urls(pages.union(pages), allow, block)
     assert repeated.count() == 2 * len(urls)
+
+
+def test_blocked_section_does_not_block_its_whole_domain(spark):
+    # Made-up addresses.
+    urls = ([f"http://a{i % 5}.example.com/de/{i}" for i in range(40)] + [f"http://b{i % 5}.example.net/en/{i}" for i in range(40)]
+            + [f"http://b{i % 5}.example.net/bad/{i}" for i in range(40)])
+    open_urls = ["http://a1.example.com/en/x", "http://a1.example.com/fr/x", "http://a1.example.com/bad/x"]
+    pages = spark.createDataFrame(list(enumerate(open_urls + urls)), "page_id long, url string")
+    found = url_rules.judge_urls(pages, ["example.net/en/"], ["net/", "example.com/de/"])
+    verdicts = {r.page_id: r.verdict for r in found.where("rule is null").collect()}
+    assert verdicts == {0: "allow", 1: "allow", 2: "block"}
+
+
+def test_equally_certain_rules_that_disagree_allow(spark):
+    # Made-up addresses.
+    urls = [f"http://a{i}.example.net/{part}/{i}" for i in range(40) for part in ("good", "bad")] + ["http://x.org/good/bad/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_rules.judge_urls(pages, ["example.net/good/"], ["example.net/bad/"])
+    assert [r.verdict for r in found.where("rule is null").collect()] == ["allow"]
