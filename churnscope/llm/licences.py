@@ -1,9 +1,9 @@
 """Licence phrases in documents, found through their rarest words.
 
-Licence texts are kept as words in order. A document is first searched for each
-text's rarest word (highest inverse document frequency among the licence texts);
-where it stands, the text's other rare words must stand at the same relative
-places, and its key phrase must be there word for word.
+Licence texts are kept as words in order. A document is first searched for the
+rarest word of each text's key phrase (highest inverse document frequency among
+the licence texts); where it stands, the key phrase must be there word for word.
+The text's other words may differ; they count towards the score.
 """
 
 from __future__ import annotations
@@ -31,40 +31,44 @@ PHRASES = [Licence("cc-by", "cc by", "cc by"),
 LICENCES = [
     Licence("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2"),
     Licence("bsd", "redistribution and use in source and binary forms with or without modification",
-            "source and binary forms"),
+            "use in source and binary forms"),
     Licence("cc-by-nc", "cc by nc", "cc by nc"),
     Licence("cc-by-sa", "cc by sa", "cc by sa"),
-    Licence("gpl-3.0", "gnu general public license version 3", "general public license version 3"),
+    Licence("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
     Licence("mit", "the mit license", "mit license"),
     Licence("mit", "permission is hereby granted free of charge to any person obtaining a copy",
-            "hereby granted free of charge"),
-    Licence("mpl-2.0", "subject to the terms of the mozilla public license", "mozilla public license"),
+            "hereby granted free of charge to any person obtaining"),
+    Licence("mpl-2.0", "subject to the terms of the mozilla public license",
+            "subject to the terms of the mozilla public license"),
+    Licence("mpl-2.0", "the mozilla public license version 2 0", "mozilla public license version 2"),
+    Licence("mpl-2.0", "the mozilla public license v 2 0", "mozilla public license v 2"),
 ]
 
 
-def rarest(licence: Licence, among: list[Licence], count: int = 3) -> list[tuple[int, str]]:
-    """Place and word of the licence's ``count`` words of highest inverse document frequency."""
+def key_place(licence: Licence) -> int:
+    """Place in the licence's text where its key phrase begins."""
+    text, key = licence.text.split(), licence.key.split()
+    return next(i for i in range(len(text)) if text[i:i + len(key)] == key)
+
+
+def rarest(licence: Licence, among: list[Licence]) -> tuple[int, str]:
+    """Place in the key phrase and word of its highest inverse document frequency."""
     def rarity(word: str) -> float:
         return log(len(among) / sum(word in other.text.split() for other in among))
-    places = list(enumerate(licence.text.split()))
-    return sorted(places, key=lambda p: (-rarity(p[1]), -len(p[1]), p[0]))[:count]
+    return min(enumerate(licence.key.split()), key=lambda p: (-rarity(p[1]), -len(p[1]), p[0]))
 
 
 def starts(licence: Licence, among: list[Licence]) -> Column:
-    """Places of ``w`` (words of a document) where the licence begins, from ``rare``."""
-    (first, anchor), *others = rarest(licence, among)
-    key = licence.key.split()
-    text = licence.text.split()
-    offset = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
-    begins = F.transform(F.filter("rare", lambda r: r["word"] == anchor), lambda r: r["at"] - first)
-
-    def fits(start: Column) -> Column:
-        there = start + offset >= 0
-        for place, word in others:
-            there = there & F.coalesce(F.get("w", start + place) == word, F.lit(False))
-        return F.when(there, F.slice("w", F.greatest(start + offset + 1, F.lit(1)), len(key))
-                      == F.array(*map(F.lit, key))).otherwise(False)
-    return F.filter(begins, fits)
+    """Places of ``w`` (words of a document) where the licence begins, from ``rare``.
+
+    Below 0 if the document begins within the licence's text.
+    """
+    place, anchor = rarest(licence, among)
+    key, offset = licence.key.split(), key_place(licence)
+    begins = F.transform(F.filter("rare", lambda r: r["word"] == anchor), lambda r: r["at"] - place)
+    return F.transform(F.filter(begins, lambda at: F.when(at >= 0, F.slice(
+        "w", F.greatest(at + 1, F.lit(1)), len(key)) == F.array(*map(F.lit, key))).otherwise(False)),
+        lambda at: at - offset)
 
 
 def scan_licences(docs: DataFrame, phrases: list[Licence] | None = None,
@@ -78,7 +82,7 @@ def scan_licences(docs: DataFrame, phrases: list[Licence] | None = None,
     """
     phrases, licences = phrases or PHRASES, licences or LICENCES
     every = [*phrases, *licences]
-    anchors = sorted({rarest(x, every)[0][1] for x in every})
+    anchors = sorted({rarest(x, every)[1] for x in every})
     found = (docs.select("doc_id", words(F.col("text")).alias("w"))
              .withColumn("rare", F.filter(
                  F.transform("w", lambda word, i: F.struct(word.alias("word"), i.alias("at"))),

@@ -53,6 +53,17 @@ def test_licence_phrases(spark, odd_docs, empty_docs):
     assert licences.scan_licences(empty_docs).count() == 0
 
 
+def test_licences_in_other_wordings(spark):
+    texts = {"Distributed under the Apache License, Version 2.0": ["apache-2.0"], "under MIT License": ["mit"],
+             "MIT License": ["mit"], "Covered by the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+             "subject to the Mozilla Public License Version 1.1": [],
+             "GNU Affero General Public License version 3": ["gpl"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+    assert found[0].score == 7 / 8 and found[1].score == 2 / 3
+
+
 def test_url_rules(spark):
     # Made-up addresses.
     urls = [None, "no host", "http://", "HTTP://A.Example.NET/en/x?y", "https://example.net/de/", "http://example.com/de/1#z",
