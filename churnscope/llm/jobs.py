@@ -10,8 +10,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from churnscope.llm import (decontamination, fingerprints, language_id, lexicon_bpe, licences,
-                            near_dedup, quality, token_counts, token_files, url_rules)
+from churnscope.llm import (decontamination, fill_in_middle, filter_audit, fingerprints, language_id,
+                            lexicon_bpe, licences, near_dedup, ngram_join, quality, token_counts,
+                            token_files, url_rules)
 from churnscope.session import run_dir
 
 
@@ -127,3 +128,37 @@ def licence_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max("phrase_starts").cast("long").alias("last_word"),
         F.array_join("phrase_labels", ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result.
+
+    The second digest is of the text rebuilt from the result alone.
+    """
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def text_filters() -> dict[str, Column]:
+    """Conditions under which a text fails: short, repetitive, in capitals, with symbols."""
+    text, space = F.col("text"), r"[\x20\x09-\x0D]+"
+    found = F.array_remove(F.split(text, space), "")
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    return {"A": F.size(found) < 50,
+            "B": 100 * F.size(F.array_distinct(found)) < 65 * F.size(found),
+            "C": 100 * capitals > 5 * F.length(text),
+            "D": text.rlike("[#$%&*|]")}
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four text filters and the removal of repeated texts take from each source, in any order."""
+    return filter_audit.audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"),
+                                      text_filters(), repeats="E")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct shingles of each document and the smallest id of its group of similar documents."""
+    return ngram_join.similar_documents(table(spark, data_dir, "documents"))
