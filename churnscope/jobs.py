@@ -3,10 +3,10 @@ tables (``subscriber_extract.parquet``, ``extract_lines.parquet``,
 ``subscriber_changes.parquet``, ``segment_requests.parquet``) and returns the
 result as a DataFrame.
 
-Jobs that report on the star build it from the raw extract in the same run:
-silver, gold, staging, three numbered dimensions and the fact. Jobs that
-write tables put them in a fresh folder under the session's shared
-checkpoint folder.
+Jobs that report on the star read it stored; the first one builds it from the raw
+extract. Jobs that write tables put them under ``churnscope.outputRoot``, where a
+rerun replaces them, or without that setting in a fresh folder under the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import changes, history, model, profile, quality, sketches
+from churnscope.operators import (audiences, changes, drift, history, labels_check, model, profile,
+                                  quality, sketches)
 from churnscope.operators.cleaning import add_features, clean
 from churnscope.plans import dashboard as dashboard_plan
 from churnscope.plans import refresh as refresh_plan
-from churnscope.plans import drivers, publish, reports
-from churnscope.plans.star import Star, build_star
-from churnscope.session import run_dir
-from churnscope.sources import csv_lines, warehouse
-from churnscope.sources.tables import write_table
+from churnscope.plans import drivers, lasting_keys, publish, reports
+from churnscope.plans.star import Star, build_star, stage
+from churnscope.session import output_dir
+from churnscope.sources import csv_lines, type_check, warehouse
+from churnscope.sources.tables import replace_and_read, table_exists, write_table
 from churnscope.streaming import merge, weekly
 
 log = logging.getLogger(__name__)
@@ -61,15 +62,17 @@ def gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
-    """The star that reports read.
+    """The stored star that reports read.
 
-    ``churnscope.starRoot`` names the folder of a finished refresh, whose stored
-    star then serves all reports. Without it the star is built from the raw
-    extract, as far as the report needs it.
+    It is built from the raw extract on first use, and again when the extract's files
+    change. ``churnscope.starRoot`` names the folder of a finished refresh to read
+    instead, ``churnscope.starDatabase`` the database in which one was published.
     """
     if root := spark.conf.get("churnscope.starRoot", None):
         return refresh_plan.stored_star(spark, root)
-    return build_star(gold_rows(spark, data_dir))
+    if database := spark.conf.get("churnscope.starDatabase", None):
+        return publish.named_star(spark, database)
+    return refresh_plan.kept_star(spark, table_path(data_dir, "subscriber_extract"))
 
 
 # Reports on the star ---------------------------------------------------------
@@ -139,24 +142,28 @@ def segment_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_values(star(spark, data_dir))
 
 
-def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures for the month-to-month segment."""
-    return reports.segment_kpis(star(spark, data_dir))
+def segment_kpis(spark: SparkSession, data_dir: str,
+                 seg: str | None = reports.DEFAULT_SEGMENT) -> DataFrame:
+    """Headline figures for one contract segment."""
+    return reports.segment_kpis(star(spark, data_dir), seg)
 
 
-def segment_vs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-to-month segment's rate, the overall rate and their difference in points."""
-    return reports.segment_vs_overall(star(spark, data_dir))
+def segment_vs_overall(spark: SparkSession, data_dir: str,
+                       seg: str | None = reports.DEFAULT_SEGMENT) -> DataFrame:
+    """A contract segment's rate, the overall rate and their difference in points."""
+    return reports.segment_vs_overall(star(spark, data_dir), seg)
 
 
-def segment_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn per tenure bucket inside the month-to-month segment, in lifecycle order."""
-    return reports.segment_by_tenure(star(spark, data_dir))
+def segment_by_tenure(spark: SparkSession, data_dir: str,
+                      seg: str | None = reports.DEFAULT_SEGMENT) -> DataFrame:
+    """Churn per tenure bucket inside one contract segment, in lifecycle order."""
+    return reports.segment_by_tenure(star(spark, data_dir), seg)
 
 
-def segment_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn per payment method inside the month-to-month segment, highest rate first."""
-    return reports.segment_by_payment(star(spark, data_dir))
+def segment_by_payment(spark: SparkSession, data_dir: str,
+                       seg: str | None = reports.DEFAULT_SEGMENT) -> DataFrame:
+    """Churn per payment method inside one contract segment, highest rate first."""
+    return reports.segment_by_payment(star(spark, data_dir), seg)
 
 
 def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +217,9 @@ def revenue_loss_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_loss_share(star(spark, data_dir))
 
 
-def churn_rate_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contract's churn rate and its multiple of the two-year rate."""
-    return reports.churn_rate_ratio(star(spark, data_dir))
+def churn_rate_ratio(spark: SparkSession, data_dir: str, base: str = "Two year") -> DataFrame:
+    """Each contract's churn rate and its multiple of the rate of ``base``."""
+    return reports.churn_rate_ratio(star(spark, data_dir), base)
 
 
 def autopay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,14 +293,14 @@ def churn_model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver and its quarantine under a fresh run folder; return stored silver."""
-    p = refresh_plan.layer_paths(run_dir(spark, "silver_build"))
+    p = refresh_plan.layer_paths(output_dir(spark, "silver_build"))
     refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
     return spark.read.parquet(p["silver"])
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver, gold and the gold Parquet export under a fresh run folder; return stored gold."""
-    p = refresh_plan.layer_paths(run_dir(spark, "gold_build"))
+    p = refresh_plan.layer_paths(output_dir(spark, "gold_build"))
     refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
     refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
     return spark.read.parquet(p["gold"])
@@ -301,15 +308,15 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold export and publish stg_customers over it as a view."""
-    p = refresh_plan.layer_paths(run_dir(spark, "staging_view"))
+    p = refresh_plan.layer_paths(output_dir(spark, "staging_view"))
     refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
     export = refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
     return refresh_plan.publish_staging(export)
 
 
 def _stored_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{run_dir(spark, name)}/{name}"
-    write_table(getattr(star(spark, data_dir), name), path)
+    path = f"{output_dir(spark, name)}/{name}"
+    write_table(getattr(build_star(gold_rows(spark, data_dir)), name), path)
     return spark.read.parquet(path)
 
 
@@ -329,13 +336,13 @@ def dim_payment_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, data_dir: str, label: str) -> refresh_plan.Refreshed:
-    return refresh_plan.refresh(extract(spark, data_dir), run_dir(spark, label))
+    return refresh_plan.refresh(extract(spark, data_dir), output_dir(spark, label))
 
 
 def fact_churn_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the layers and the star; return the stored churn fact."""
     return refresh_plan.build_tables(extract(spark, data_dir),
-                                     run_dir(spark, "fact_churn_build"))[1]["fact_churn"]
+                                     output_dir(spark, "fact_churn_build"))[1]["fact_churn"]
 
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +357,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create typed layer tables if absent and load the gold export into gold by name."""
-    root = run_dir(spark, "warehouse_load")
+    root = output_dir(spark, "warehouse_load")
     p = refresh_plan.layer_paths(f"{root}/layers")
     refresh_plan.build_silver(extract(spark, data_dir), p["silver"], p["silver_quarantine"])
     export = refresh_plan.build_gold(spark.read.parquet(p["silver"]), p["gold"], p["gold_export"])
@@ -410,6 +417,23 @@ def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.duplicate_ids(extract(spark, data_dir))
 
 
+def label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category labels that aren't accepted ones, each with the label it most likely means."""
+    requests = read_input(spark, data_dir, "segment_requests")
+    return (labels_check.repair_labels(extract(spark, data_dir), "subscriber_extract", labels_check.EXTRACT_LABELS)
+            .union(labels_check.repair_labels(requests, "segment_requests",
+                                              {"contract": labels_check.CONTRACTS})))
+
+
+# Audiences -----------------------------------------------------------------------
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which customers meet which condition; customers that meet both or either of any two."""
+    index = replace_and_read(audiences.audience_index(gold_rows(spark, data_dir)),
+                             f"{output_dir(spark, 'audience_overlap')}/audience_index")
+    return audiences.audience_overlap(index)
+
+
 # Approximate figures -------------------------------------------------------------
 
 def approx_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,7 +454,7 @@ def _landed(spark: SparkSession, data_dir: str) -> csv_lines.Landed:
 
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export lines as text; write the landing table and both quarantines."""
-    root = run_dir(spark, "landing_load")
+    root = output_dir(spark, "landing_load")
     landed = _landed(spark, data_dir)
     write_table(landed.line_errors, f"{root}/csv_line_errors")
     write_table(landed.file_errors, f"{root}/csv_file_errors")
@@ -443,9 +467,15 @@ def csv_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, data_dir).line_errors
 
 
+def export_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export file's inferred column types, and whether they agree with those of all files."""
+    return type_check.check_types(_landed(spark, data_dir).rows,
+                                  f"{output_dir(spark, 'export_type_check')}/file_types")
+
+
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the export lines into the typed bronze table (replaced each run)."""
-    root = run_dir(spark, "bronze_load")
+    root = output_dir(spark, "bronze_load")
     landed = _landed(spark, data_dir)
     typed = csv_lines.type_extract(landed.rows)
     write_table(typed.rows, f"{root}/bronze")
@@ -496,7 +526,7 @@ def subscriber_state_as_of(spark: SparkSession, data_dir: str,
 
 def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each subscriber with its period of validity; return the stored table."""
-    path = f"{run_dir(spark, 'subscriber_history')}/subscriber_history"
+    path = f"{output_dir(spark, 'subscriber_history')}/subscriber_history"
     write_table(history.subscriber_history(silver_rows(spark, data_dir), _changes(spark, data_dir)), path)
     return spark.read.parquet(path)
 
@@ -510,8 +540,31 @@ def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, how gold changes when the change feed is merged before the refresh."""
     before = gold_build(spark, data_dir)
-    merged = history.state_as_of(silver_rows(spark, data_dir), _changes(spark, data_dir))
-    return history.refresh_diff(before, add_features(merged))
+    return history.refresh_diff(before, merged_gold(spark, data_dir))
+
+
+def merged_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows of a second refresh, after the whole change feed was merged."""
+    return add_features(history.state_as_of(silver_rows(spark, data_dir), _changes(spark, data_dir)))
+
+
+def refresh_drift(spark: SparkSession, data_dir: str, limit: float = 0.025) -> DataFrame:
+    """How far each gold column's distribution moved when the change feed was merged."""
+    root = output_dir(spark, "refresh_drift")
+    runs = [replace_and_read(drift.distributions(gold), f"{root}/{name}")
+            for name, gold in (("first", gold_rows(spark, data_dir)), ("second", merged_gold(spark, data_dir)))]
+    return drift.drift(*runs, limit)
+
+
+def lasting_key_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the star after the change feed with all keys kept; the customer dimension and its facts."""
+    root = output_dir(spark, "lasting_key_refresh")
+    silver = replace_and_read(history.state_as_of(silver_rows(spark, data_dir), _changes(spark, data_dir)),
+                              f"{root}/silver")
+    gold = replace_and_read(add_features(silver), f"{root}/gold")
+    first = refresh_plan.kept_star(spark, table_path(data_dir, "subscriber_extract"))
+    return lasting_keys.customers_with_facts(
+        lasting_keys.refresh_keeping_keys(first, stage(gold), f"{root}/star"))
 
 
 # Streams over the change feed -----------------------------------------------------
@@ -524,7 +577,7 @@ def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change and churn events per calendar week, counted by a stream over the feed."""
-    root = run_dir(spark, "weekly_churn_events")
+    root = output_dir(spark, "weekly_churn_events")
     query = weekly.start_weekly(change_stream(spark, data_dir), f"{root}/weekly",
                                 f"{root}/_checkpoint")
     query.awaitTermination()
@@ -532,9 +585,10 @@ def weekly_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str, label: str) -> str:
-    root = run_dir(spark, label)
+    root = output_dir(spark, label)
     table = f"{root}/subscribers"
-    merge.initialize(silver_rows(spark, data_dir), table)
+    if not table_exists(spark, merge.kpi_path(table)):  # written last; a restart goes on from it
+        merge.initialize(silver_rows(spark, data_dir), table)
     query = merge.start_merge(change_stream(spark, data_dir), table, f"{root}/_checkpoint")
     query.awaitTermination()
     return table

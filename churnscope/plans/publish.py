@@ -1,8 +1,9 @@
 """From CSV export lines to named layer and mart tables that later sessions can read.
 
 Each run writes its tables to a folder of its own and then points the names at
-them, so a reader finds either the old table or the new one, and a run that
-stopped part-way leaves the names as they were. Folders of earlier runs stay
+them, one after another, so a reader finds either the old table or the new one. A
+run that stops before that leaves the names as they were; one that stops while
+names are switched is completed by a rerun. Folders of earlier runs stay
 until their owner removes them.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from churnscope.operators.quality import quality_report
 from churnscope.plans.refresh import build_tables
 from churnscope.plans.reports import churn_distribution
+from churnscope.plans.star import Star
 from churnscope.schemas import GOLD_COLUMNS
 from churnscope.sources import csv_lines
 from churnscope.sources.tables import write_table
@@ -34,13 +36,19 @@ def point_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
+def named_star(spark: SparkSession, database: str = "MARTS") -> Star:
+    """The star that ``export_refresh`` stored under names, also in an earlier session."""
+    return Star(spark.table(f"{database}.stg_customers"),
+                stored={name: spark.table(f"{database}.{name}") for name in MARTS})
+
+
 def export_refresh(lines: DataFrame, root: str) -> DataFrame:
     """Build, name and check all tables from export lines; their row and rejected counts.
 
     ``root`` is a new folder for this run. Beside the tables it holds the
     quarantines: lines with the wrong field count or bad numbers, files with a
     bad header, and malformed total charges. Reports read the stored star when
-    the setting ``churnscope.starRoot`` names ``root``.
+    the setting ``churnscope.starDatabase`` is ``MARTS``.
     """
     spark = lines.sparkSession
     landed = csv_lines.land(lines)

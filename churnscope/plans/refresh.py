@@ -10,21 +10,27 @@ and counts.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope.operators.cleaning import add_features, clean
+from churnscope.operators.local import from_rows
 from churnscope.operators.quality import quality_report
 from churnscope.operators.numbering import Numbered
 from churnscope.plans.star import Star, build_star, fact_churn, read_star, stage
 from churnscope.schemas import EXTRACT_COLUMNS
-from churnscope.sources.tables import publish_view, write_table
+from churnscope.session import OUTPUT_ROOT_CONF, output_dir, shared_dir
+from churnscope.sources.tables import file_version, publish_view, table_exists, write_table
 
 log = logging.getLogger(__name__)
 
 STAR_TABLES = ["stg_customers", "dim_customer", "dim_contract", "dim_payment", "fact_churn"]
+STAR_COUNTS = T.StructType([T.StructField("root", T.StringType()), T.StructField("table", T.StringType()),
+                            T.StructField("rows", T.LongType())])
 WRITTEN_TABLES = ["bronze", "silver", "gold", *STAR_TABLES]
 
 
@@ -114,6 +120,25 @@ def refresh(extract: DataFrame, root: str) -> Refreshed:
     return Refreshed(paths, counts, quality, metrics)
 
 
+def kept_star(spark: SparkSession, extract_path: str) -> Star:
+    """The stored star of the raw extract at ``extract_path``, which all reports read.
+
+    It is built on first use and again when the extract's files change. A star counts
+    as stored once its row counts are, so a run that stopped part-way leaves none.
+    """
+    folder = output_dir(spark, "stars") if spark.conf.get(OUTPUT_ROOT_CONF, None) else shared_dir(spark)
+    known = f"{folder.rstrip('/')}/star-{file_version(spark, extract_path)}"
+    if not table_exists(spark, known):
+        root = f"{known}-{uuid.uuid4().hex[:12]}"
+        _, _, rows, _ = build_tables(spark.read.parquet(extract_path), root, stored=True)
+        counts = from_rows(spark, [(root, table, n) for table, n in rows.items()], STAR_COUNTS)
+        write_table(counts.coalesce(1), known)
+    counts = spark.read.parquet(known).collect()  # one row for each dimension
+    star = stored_star(spark, counts[0]["root"])
+    star.rows.update({r["table"]: r["rows"] for r in counts})
+    return star
+
+
 def stored_star(spark: SparkSession, root: str) -> Star:
     """The star that ``refresh`` wrote under ``root``."""
     paths = layer_paths(root)

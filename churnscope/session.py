@@ -66,6 +66,20 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+OUTPUT_ROOT_CONF = "churnscope.outputRoot"
+
+
+def output_dir(spark: SparkSession, label: str) -> str:
+    """Folder for the tables that a job keeps under ``label``.
+
+    With ``churnscope.outputRoot`` set, every run uses the same folder there, so a
+    rerun replaces the tables of the one before and a stream finds its progress.
+    Otherwise each run gets a fresh folder.
+    """
+    root = spark.conf.get(OUTPUT_ROOT_CONF, None)
+    return f"{root.rstrip('/')}/{label}" if root else run_dir(spark, label)
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -7,7 +7,9 @@ Spark can write is accepted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.schemas import EXTRACT_COLUMNS
 
@@ -34,6 +36,25 @@ def read_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
     return df
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished Parquet table lies at ``path``."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False
+
+
+def file_version(spark: SparkSession, path: str) -> str:
+    """A name for the present state of the files at ``path``: it changes when one of them does.
+
+    Only the files' names, sizes and times are read, not their content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+             .select(F.xxhash64("path", "modificationTime", "length").alias("file")))
+    count, total = files.agg(F.count("file"), F.coalesce(F.bit_xor("file"), F.lit(0))).first()
+    return f"{count}-{total & (1 << 64) - 1:016x}"
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
