@@ -22,12 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnscope.llm.near_dedup import components
+from churnscope.operators.joins import join_small
 from churnscope.session import run_dir
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that every word of a shingle counts
 COUNTED = np.uint64(1 << 62)  # shingles below are counted: nearly all of a set's first ones are
 MOST_FREQUENT = 1_000_000
 BLOCK = 2048
+PARTNERS = 4  # compared at first for each set in a block; more where none of them is alike
 SET = "doc_id long, doc long, digest long, node long, n long, signature binary, tiles array<long>"
 
 
@@ -52,8 +54,8 @@ def band(n: int) -> int:
 
 
 def signature(hashes: np.ndarray) -> bytes:
-    """Four bits for each shingle of the largest set of the band; shingles flip bits."""
-    width = 4 << max(band(len(hashes)), 1)
+    """A bit for each shingle of the largest set of the band, 64 at least; shingles flip bits."""
+    width = max(64, 1 << band(len(hashes)))
     return np.packbits(np.bincount((hashes & np.uint64(width - 1)).astype(np.int64),
                                    minlength=width) & 1).tobytes()
 
@@ -127,10 +129,35 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                        F.col("text").cast("binary")).mapInArrow(sets, SET)
 
 
+def within_bounds(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose signatures allow that they are alike."""
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = []
+            for n_a, n_b, a, b in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+                if len(a) != len(b):
+                    a, b = (x if len(x) == min(len(a), len(b)) else fold(x) for x in (a, b))
+                if len(a) == len(b):
+                    bound = (n_a + n_b - (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()) // 2
+                    fits.append(100 * bound >= percent * (n_a + n_b - bound))
+                else:  # of sizes too far apart
+                    fits.append(False)
+            yield (pa.record_batch(batch.columns[:2], names=["a", "b"])
+                   .filter(pa.array(fits, pa.bool_())))
+
+    side = {name: sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
+                              F.col("signature").alias(f"signature_{name}")) for name in "ab"}
+    sized = pairs.join(side["a"], "a").join(side["b"], "b")
+    return (sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            .select("a", "b", "n_a", "n_b", "signature_a", "signature_b")
+            .mapInArrow(check, "a long, b long"))
+
+
 def similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets of shingles are alike, compared one by one.
+    """Those of the stored pairs ``a, b`` whose sets of shingles are alike, compared one by one.
 
-    ``sets`` names a document of each set, ``docs`` has the texts.
+    ``sets`` names a document of each set, ``docs`` has the texts. Only texts in pairs
+    are moved: their names are broadcast up to a bound, and shuffled beyond it.
     """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, one = None, np.zeros(0, np.uint64)
@@ -145,11 +172,16 @@ def similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, perc
             yield (pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"])
                    .filter(pa.array(alike, pa.bool_())))
 
+    spark, folder = pairs.sparkSession, run_dir(pairs.sparkSession, "compared")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed.join(sets.select("node", "doc", "digest"), "node").write.parquet(f"{folder}/needed")
+    needed = spark.read.parquet(f"{folder}/needed")
     texts = docs.select(*document_key(docs), F.col("text").cast("binary").alias("text"))
+    (join_small(texts, needed, ["doc", "digest"], "inner", needed.count()).select("node", "text")
+     .write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
     for name in "ba":
-        pairs = (pairs.join(sets.select(F.col("node").alias(name), "doc", "digest"), name)
-                 .join(texts, ["doc", "digest"]).drop("doc", "digest")
-                 .withColumnRenamed("text", f"text_{name}"))
+        pairs = pairs.join(texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}")), name)
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -162,7 +194,8 @@ def document_key(docs: DataFrame) -> list[Column]:
 def promising(rows: pa.Table, percent: int, ranks: tuple[int, int]) -> pa.Table:
     """Pairs of a block, not yet connected, whose signatures allow that they are alike.
 
-    Of the pairs of one set with one group, those with ``ranks`` (from, to) by their bound.
+    Of each set's pairs with larger ones, those with ``ranks`` (from, to) in the order of
+    their nodes. Sets of one group so choose the same partners, which soon connects them.
     """
     node, n, label = (rows[c].to_numpy() for c in ("node", "n", "label"))
     order = np.lexsort((node, n))
@@ -182,18 +215,16 @@ def promising(rows: pa.Table, percent: int, ranks: tuple[int, int]) -> pa.Table:
         both = n[j] + n[i]
         bound = (both - differ) // 2
         fits = 100 * bound >= percent * (both - bound)
-        j, differ = j[fits], differ[fits]
-        by = np.lexsort((node[j], differ, label[j]))
-        groups = label[j][by]
-        rank = np.arange(len(by)) - np.searchsorted(groups, groups)
-        j = j[by[(rank >= ranks[0]) & (rank < ranks[1])]]
+        j = j[fits]
+        j = j[np.argsort(node[j])[slice(*ranks)]]
         found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
     pairs = np.concatenate(found, axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    tile = np.full(pairs.shape[1], rows["tile"][0].as_py())
+    return pa.table({"tile": tile, "a": pairs[0], "b": pairs[1]})
 
 
 def compared(tiles: DataFrame, percent: int, ranks: tuple[int, int]) -> DataFrame:
-    """``a, b``: promising pairs of the sets in each tile.
+    """``tile, a, b``: promising pairs of the sets in each tile.
 
     ``tiles`` has ``tile, node, n, signature, label`` and ``members``, the size of the
     tile. Members of a large tile are dealt into parts, and each two parts meet
@@ -206,14 +237,15 @@ def compared(tiles: DataFrame, percent: int, ranks: tuple[int, int]) -> DataFram
               .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
     return (blocks.select("tile", "low", "high", "node", "n", "signature", "label")
             .groupBy("tile", "low", "high")
-            .applyInArrow(lambda rows: promising(rows, percent, ranks), "a long, b long").distinct())
+            .applyInArrow(lambda rows: promising(rows, percent, ranks), "tile long, a long, b long"))
 
 
-def like_groups(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def like_groups(sets: DataFrame, listed: DataFrame, docs: DataFrame, words: int,
+                percent: int) -> DataFrame:
     """``node, component`` of the sets that are linked with another one.
 
-    ``sets`` has distinct nodes. Everything that later steps read again is stored in
-    the shared folder.
+    ``sets`` has distinct nodes, ``listed`` the tiles of each, repeats included.
+    Everything that later steps read again is stored in the shared folder.
     """
     spark, folder = sets.sparkSession, run_dir(sets.sparkSession, "similar")
 
@@ -221,20 +253,20 @@ def like_groups(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> D
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    listed = sets.select("node", F.explode("tiles").alias("tile"))
-    hubs = (listed.groupBy("tile").agg(F.min("node").alias("hub"), F.max("node").alias("top"),
-                                       F.count("*").alias("members"), F.bit_xor("node").alias("same"))
-            .where("hub < top"))
+    hubs = listed.groupBy("tile").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
+    shared = stored(listed.join(hubs, "tile").select("tile", "node", "hub").distinct(), "shared")
     # Like sets share many tiles. Tiles with the same members (and so the same xor) count once.
-    tiles = stored(listed.join(hubs, "tile").select(F.col("same").alias("tile"), "node", "hub", "members")
+    same = shared.groupBy("tile").agg(F.bit_xor("node").alias("same"), F.count("*").alias("members"))
+    tiles = stored(shared.join(same, "tile").select(F.col("same").alias("tile"), "node", "hub", "members")
                    .distinct(), "tiles")
     first = tiles.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    first = stored(within_bounds(first, sets, percent), "pairs-0")
     links = stored(similar(first, sets, docs, words, percent), "links-0")
     found = components(links)
-    ranks, turn = (0, 1), 0
+    tiles, ranks, turn = tiles.where("members > 2"), (0, PARTNERS), 0
     while True:
         turn += 1
-        labelled = (tiles.where("members > 2").join(found, "node", "left")
+        labelled = (tiles.join(found, "node", "left")
                     .select("tile", "members", "node", F.coalesce("component", "node").alias("label")))
         mixed = (labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low < high").select("tile"))
@@ -242,11 +274,14 @@ def like_groups(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> D
         pairs = stored(compared(apart, percent, ranks), f"pairs-{turn}")
         if pairs.isEmpty():
             return found
-        more = stored(similar(pairs, sets, docs, words, percent), f"links-{turn}")
-        if not more.isEmpty():
-            links = links.union(more)
+        more = stored(similar(pairs.select("a", "b").distinct(), sets, docs, words, percent), f"links-{turn}")
+        # A tile without promising pairs won't have any later, as sets only get connected.
+        tiles = tiles.join(pairs.select("tile").distinct(), "tile", "left_semi")
+        if more.isEmpty():
+            ranks = ranks[1], 16 * ranks[1]
+        else:
+            links, ranks = links.union(more), (0, PARTNERS)
             found = components(links)
-        ranks = ranks[1], 2 * ranks[1] + 1
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -265,10 +300,11 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     every = spark.read.parquet(f"{folder}/all")
     (every.where("n > 0").groupBy("node")
      .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc", "digest")).alias("at"),
-          *(F.any_value(c).alias(c) for c in ("n", "signature", "tiles")))
-     .select("node", "doc_id", "at.*", "n", "signature", "tiles").write.parquet(f"{folder}/distinct"))
+          F.max("n").alias("n"), F.max("signature").alias("signature"))
+     .select("node", "doc_id", "at.*", "n", "signature").write.parquet(f"{folder}/distinct"))
     sets = spark.read.parquet(f"{folder}/distinct")
-    groups = like_groups(sets, docs, words, percent)
+    listed = every.select("node", F.explode("tiles").alias("tile"))
+    groups = like_groups(sets, listed, docs, words, percent)
     named = sets.select("node", "doc_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
