@@ -6,10 +6,10 @@ sizes; only sets of one tile are compared. Rare shingles come first, which keeps
 tiles small. Signatures, bitmaps in which every shingle flips one bit, bound the
 overlap of two sets from above; only pairs that pass have their shingles compared.
 
-A pair whose documents are already connected through others needs no comparison.
-So every set first meets the smallest member of its tiles, which connects a group of
-copies in as many steps as it has members. What remains apart is then compared in
-blocks of a fixed size, until nothing is left that might still be connected.
+A tile is compared in blocks of a bounded size. A task holds the shingles of its block
+and skips sets that it has already found connected, so that a group of copies gives about as
+many links as it has members. Sets in different blocks of a large tile meet afterwards:
+those outside the tile's largest group are compared with all others.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ from churnscope.session import run_dir
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that every word of a shingle counts
 COUNTED = np.uint64(1 << 62)  # shingles below are counted: nearly all of a set's first ones are
 MOST_FREQUENT = 1_000_000
-BLOCK = 2048
-PARTNERS = 4  # compared at first for each set in a block; more where none of them is alike
-SET = "doc_id long, doc long, digest long, node long, n long, signature binary, tiles array<long>"
+BLOCK = 1024  # sets in a block, about
+BLOCK_SHINGLES = 1 << 21  # in all sets of a block, about; 16 MB
+SET = "doc_id long, doc long, digest long, node long, n long, tiles array<long>"
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -53,17 +53,14 @@ def band(n: int) -> int:
     return max(n - 1, 0).bit_length()
 
 
-def signature(hashes: np.ndarray) -> bytes:
-    """A bit for each shingle of the largest set of the band, 64 at least; shingles flip bits."""
-    width = max(64, 1 << band(len(hashes)))
-    return np.packbits(np.bincount((hashes & np.uint64(width - 1)).astype(np.int64),
-                                   minlength=width) & 1).tobytes()
-
-
-def fold(sign: bytes) -> bytes:
-    """The signature that the same set would have in the band below."""
-    half = np.frombuffer(sign, np.uint8).reshape(2, -1)
-    return (half[0] ^ half[1]).tobytes()
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A bitmap for each set, four bits or more for each shingle of the largest; shingles flip bits."""
+    width = max(64, 4 << band(max(map(len, sets))))
+    out = np.zeros((len(sets), width // 64), np.uint64)
+    for row, hashes in zip(out, sets):
+        flips = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+        row[:] = np.packbits(flips.astype(np.uint8)).view(np.uint64)
+    return out
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,13 +101,13 @@ def first_shingles(hashes: np.ndarray, percent: int, frequent: tuple[np.ndarray,
 
 
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's set: its hash ``node``, size, signature and tiles."""
+    """Each document's set: its hash ``node``, size and tiles."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"node": [], "n": [], "signature": [], "tiles": []}
+            out: dict[str, list] = {"node": [], "n": [], "tiles": []}
             for text in batch.column("text"):
                 hashes = shingles(text.as_py(), words)
                 n, at = len(hashes), band(len(hashes))
@@ -119,125 +116,110 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if at and percent * n <= 100 << (at - 1):  # like sets may be in the band below
                     tiles = np.concatenate([tiles, keys * FACTOR + np.uint64(at - 1)])
                 for name, value in zip(out, (xxhash.xxh3_64_intdigest(hashes.tobytes()), n,
-                                             signature(hashes), tiles.view(np.int64))):
+                                             tiles.view(np.int64))):
                     out[name].append(value)
             columns = [pa.array(np.array(out["node"], np.uint64).view(np.int64)), pa.array(out["n"], pa.int64()),
-                       pa.array(out["signature"], pa.binary()), pa.array(out["tiles"], pa.list_(pa.int64()))]
+                       pa.array(out["tiles"], pa.list_(pa.int64()))]
             yield pa.record_batch([*batch.columns[:3], *columns], names=["doc_id", "doc", "digest", *out])
 
     return docs.select(F.col("doc_id").cast("long"), *document_key(docs),
                        F.col("text").cast("binary")).mapInArrow(sets, SET)
 
 
-def within_bounds(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose signatures allow that they are alike."""
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fits = []
-            for n_a, n_b, a, b in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
-                if len(a) != len(b):
-                    a, b = (x if len(x) == min(len(a), len(b)) else fold(x) for x in (a, b))
-                if len(a) == len(b):
-                    bound = (n_a + n_b - (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()) // 2
-                    fits.append(100 * bound >= percent * (n_a + n_b - bound))
-                else:  # of sizes too far apart
-                    fits.append(False)
-            yield (pa.record_batch(batch.columns[:2], names=["a", "b"])
-                   .filter(pa.array(fits, pa.bool_())))
-
-    side = {name: sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
-                              F.col("signature").alias(f"signature_{name}")) for name in "ab"}
-    sized = pairs.join(side["a"], "a").join(side["b"], "b")
-    return (sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .select("a", "b", "n_a", "n_b", "signature_a", "signature_b")
-            .mapInArrow(check, "a long, b long"))
-
-
-def similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the stored pairs ``a, b`` whose sets of shingles are alike, compared one by one.
-
-    ``sets`` names a document of each set, ``docs`` has the texts. Only texts in pairs
-    are moved: their names are broadcast up to a bound, and shuffled beyond it.
-    """
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, one = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            alike = []
-            for a, text, other in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-                if a != last:  # pairs of one set mostly follow each other
-                    last, one = a, shingles(text.as_py(), words)
-                two = shingles(other.as_py(), words)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                alike.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield (pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"])
-                   .filter(pa.array(alike, pa.bool_())))
-
-    spark, folder = pairs.sparkSession, run_dir(pairs.sparkSession, "compared")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed.join(sets.select("node", "doc", "digest"), "node").write.parquet(f"{folder}/needed")
-    needed = spark.read.parquet(f"{folder}/needed")
-    texts = docs.select(*document_key(docs), F.col("text").cast("binary").alias("text"))
-    (join_small(texts, needed, ["doc", "digest"], "inner", needed.count()).select("node", "text")
-     .write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
-    for name in "ba":
-        pairs = pairs.join(texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}")), name)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct()
-
-
 def document_key(docs: DataFrame) -> list[Column]:
     """Columns that together find a document again; an id alone may be null or repeated."""
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc"),
             F.xxhash64("text").alias("digest")]
 
 
-def promising(rows: pa.Table, percent: int, ranks: tuple[int, int]) -> pa.Table:
-    """Pairs of a block, not yet connected, whose signatures allow that they are alike.
+def stored_shingles(nodes: DataFrame, sets: DataFrame, docs: DataFrame, words: int, folder: str) -> DataFrame:
+    """``node, shingles`` of the given sets, hashed again from a text of each.
+
+    ``sets`` names a document of each set. Only these texts are moved: their names are
+    broadcast up to a bound, and shuffled beyond it.
+    """
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [shingles(text.as_py(), words).tobytes() for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(values, pa.binary())], names=["node", "shingles"])
+
+    spark = docs.sparkSession
+    nodes.join(sets.select("node", "doc", "digest"), "node").write.parquet(f"{folder}/named")
+    named = spark.read.parquet(f"{folder}/named")
+    texts = docs.select(*document_key(docs), F.col("text").cast("binary").alias("text"))
+    (join_small(texts, named, ["doc", "digest"], "inner", named.count()).select("node", "text")
+     .mapInArrow(hashed, "node long, shingles binary").dropDuplicates(["node"])
+     .write.parquet(f"{folder}/shingles"))
+    return spark.read.parquet(f"{folder}/shingles")
+
+
+def connect(rows: pa.Table, percent: int) -> pa.Table:
+    """``a, b``: links between alike sets of a block that connect all that can be connected in it.
 
-    Of each set's pairs with larger ones, those with ``ranks`` (from, to) in the order of
-    their nodes. Sets of one group so choose the same partners, which soon connects them.
+    Sets that ``ask`` are compared with those that ``answer``. Sets of one ``label`` are
+    connected already. Signatures bound the overlap first; the likeliest pairs come first.
     """
-    node, n, label = (rows[c].to_numpy() for c in ("node", "n", "label"))
-    order = np.lexsort((node, n))
-    node, n, label = node[order], n[order], label[order]
-    signs = [rows["signature"][int(i)].as_py() for i in order]
-    width = min(map(len, signs))
-    bits = np.frombuffer(b"".join(s if len(s) == width else fold(s) for s in signs),
-                         np.uint8).reshape(len(n), -1)
-    found = [np.zeros((2, 0), np.int64)]
-    ends = np.searchsorted(n, 100 * n // percent, side="right")  # sets of a like size
-    for i in range(len(n)):
-        j = np.arange(i + 1, ends[i])
-        j = j[label[j] != label[i]]
-        if not len(j):
-            continue
-        differ = np.bitwise_count(bits[j] ^ bits[i]).sum(axis=1, dtype=np.int64)
+    rows = rows.sort_by("n")
+    node, n = rows["node"].to_numpy(), rows["n"].to_numpy()
+    ask, answer = (rows[c].to_numpy() for c in ("ask", "answer"))
+    label = rows["label"].to_numpy().copy()
+    sets = [np.frombuffer(value.as_py(), np.uint64) for value in rows["shingles"]]
+    signs, links = signatures(sets), []
+    least, most = np.searchsorted(n, -(-percent * n // 100)), np.searchsorted(n, 100 * n // percent, side="right")
+    for i in np.flatnonzero(ask):
+        j = np.arange(least[i], most[i])
+        j = j[answer[j] & (label[j] != label[i]) & ((j > i) | ~ask[j])]
         both = n[j] + n[i]
-        bound = (both - differ) // 2
+        bound = (both - np.bitwise_count(signs[j] ^ signs[i]).sum(axis=1, dtype=np.int64)) // 2
         fits = 100 * bound >= percent * (both - bound)
-        j = j[fits]
-        j = j[np.argsort(node[j])[slice(*ranks)]]
-        found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
-    pairs = np.concatenate(found, axis=1)
-    tile = np.full(pairs.shape[1], rows["tile"][0].as_py())
-    return pa.table({"tile": tile, "a": pairs[0], "b": pairs[1]})
+        j = j[fits][np.argsort(-bound[fits], kind="stable")]
+        while len(j):
+            other, j = j[0], j[1:]
+            common = len(np.intersect1d(sets[i], sets[other], assume_unique=True))
+            if 100 * common >= percent * (n[i] + n[other] - common):
+                links.append((node[i], node[other]))
+                label[label == label[other]] = label[i]
+                j = j[label[j] != label[i]]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def compared(tiles: DataFrame, percent: int, ranks: tuple[int, int]) -> DataFrame:
-    """``tile, a, b``: promising pairs of the sets in each tile.
+def parts(members: str, total: str) -> Column:
+    """Blocks needed for so many members with so many shingles in total."""
+    return F.ceil(F.greatest(F.col(members) / BLOCK, F.col(total) / BLOCK_SHINGLES)).cast("int")
 
-    ``tiles`` has ``tile, node, n, signature, label`` and ``members``, the size of the
-    tile. Members of a large tile are dealt into parts, and each two parts meet
-    in one block, so that no task holds a whole tile.
-    """
-    parts = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), parts).cast("int")
-    blocks = (tiles.withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
-    return (blocks.select("tile", "low", "high", "node", "n", "signature", "label")
-            .groupBy("tile", "low", "high")
-            .applyInArrow(lambda rows: promising(rows, percent, ranks), "tile long, a long, b long"))
+
+def part(count: str) -> Column:
+    """The block, of ``count``, that a set of a tile is dealt to."""
+    return F.pmod(F.xxhash64("node", "tile"), F.col(count)).cast("int")
+
+
+def each(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def links_in(blocks: DataFrame, hashed: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: what ``connect`` finds in each block, named by ``tile, x, y``."""
+    return (blocks.select("tile", "x", "y", "node", "n", "label", "ask", "answer").join(hashed, "node")
+            .groupBy("tile", "x", "y").applyInArrow(lambda rows: connect(rows, percent), "a long, b long"))
+
+
+def across_blocks(tiles: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks in which the sets outside each tile's largest group meet all others of the tile."""
+    labelled = (tiles.join(found, "node", "left")
+                .select("tile", "node", "n", "parts", F.coalesce("component", "node").alias("label")))
+    groups = labelled.groupBy("tile", "label").agg(F.count("*").alias("members"), F.sum("n").alias("total"))
+    largest = groups.groupBy("tile").agg(F.max(F.struct("members", "total", "label")).alias("top"),
+                                         F.sum("members").alias("members"), F.sum("total").alias("total"))
+    few = (largest.withColumn("members", F.col("members") - F.col("top.members"))
+           .withColumn("total", F.col("total") - F.col("top.total")).where("members > 0")
+           .select("tile", F.col("top.label").alias("main"), parts("members", "total").alias("few")))
+    mixed = labelled.join(few, "tile")
+    asking = (mixed.where("label != main").withColumn("x", part("few")).withColumn("y", F.explode(each("parts")))
+              .withColumn("ask", F.lit(True)))
+    answering = (mixed.withColumn("x", F.explode(each("few"))).withColumn("y", part("parts"))
+                 .withColumn("ask", F.lit(False)))
+    return asking.unionByName(answering).withColumn("answer", ~F.col("ask"))
 
 
 def like_groups(sets: DataFrame, listed: DataFrame, docs: DataFrame, words: int,
@@ -253,35 +235,27 @@ def like_groups(sets: DataFrame, listed: DataFrame, docs: DataFrame, words: int,
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    hubs = listed.groupBy("tile").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top")
-    shared = stored(listed.join(hubs, "tile").select("tile", "node", "hub").distinct(), "shared")
+    several = listed.groupBy("tile").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    shared = stored(listed.join(several.select("tile"), "tile").distinct(), "shared")
     # Like sets share many tiles. Tiles with the same members (and so the same xor) count once.
-    same = shared.groupBy("tile").agg(F.bit_xor("node").alias("same"), F.count("*").alias("members"))
-    tiles = stored(shared.join(same, "tile").select(F.col("same").alias("tile"), "node", "hub", "members")
-                   .distinct(), "tiles")
-    first = tiles.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    first = stored(within_bounds(first, sets, percent), "pairs-0")
-    links = stored(similar(first, sets, docs, words, percent), "links-0")
+    same = shared.groupBy("tile").agg(F.bit_xor("node").alias("same"))
+    members = stored(shared.join(same, "tile").select(F.col("same").alias("tile"), "node").distinct()
+                     .join(sets.select("node", "n"), "node"), "members")
+    sizes = (members.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("members"),
+                                         F.sum("n").alias("total"))
+             .select("tile", "hub", parts("members", "total").alias("parts")))
+    tiles = members.join(sizes, "tile")
+    hashed = stored_shingles(members.select("node").distinct(), sets, docs, words, folder)
+    # One member of a tile is in all its blocks, which connects groups that are dealt to several.
+    own = F.when(F.col("node") == F.col("hub"), each("parts")).otherwise(F.array(part("parts")))
+    blocks = (tiles.withColumn("x", F.explode(own)).withColumn("y", F.lit(0)).withColumn("label", F.col("node"))
+              .withColumn("ask", F.lit(True)).withColumn("answer", F.lit(True)))
+    links = stored(links_in(blocks, hashed, percent), "links")
     found = components(links)
-    tiles, ranks, turn = tiles.where("members > 2"), (0, PARTNERS), 0
-    while True:
-        turn += 1
-        labelled = (tiles.join(found, "node", "left")
-                    .select("tile", "members", "node", F.coalesce("component", "node").alias("label")))
-        mixed = (labelled.groupBy("tile").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low < high").select("tile"))
-        apart = labelled.join(mixed, "tile").join(sets.select("node", "n", "signature"), "node")
-        pairs = stored(compared(apart, percent, ranks), f"pairs-{turn}")
-        if pairs.isEmpty():
-            return found
-        more = stored(similar(pairs.select("a", "b").distinct(), sets, docs, words, percent), f"links-{turn}")
-        # A tile without promising pairs won't have any later, as sets only get connected.
-        tiles = tiles.join(pairs.select("tile").distinct(), "tile", "left_semi")
-        if more.isEmpty():
-            ranks = ranks[1], 16 * ranks[1]
-        else:
-            links, ranks = links.union(more), (0, PARTNERS)
-            found = components(links)
+    large = tiles.where("parts > 1")
+    if large.isEmpty():
+        return found
+    return components(links.union(stored(links_in(across_blocks(large, found), hashed, percent), "more-links")))
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -300,8 +274,8 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     every = spark.read.parquet(f"{folder}/all")
     (every.where("n > 0").groupBy("node")
      .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc", "digest")).alias("at"),
-          F.max("n").alias("n"), F.max("signature").alias("signature"))
-     .select("node", "doc_id", "at.*", "n", "signature").write.parquet(f"{folder}/distinct"))
+          F.max("n").alias("n"))
+     .select("node", "doc_id", "at.*", "n").write.parquet(f"{folder}/distinct"))
     sets = spark.read.parquet(f"{folder}/distinct")
     listed = every.select("node", F.explode("tiles").alias("tile"))
     groups = like_groups(sets, listed, docs, words, percent)
