@@ -4,12 +4,13 @@ Like sets share one of their first few shingles, whatever fixed order these are
 in. So each set is listed in one tile for each of these shingles and its band of
 sizes; only sets of one tile are compared. Rare shingles come first, which keeps the
 tiles small. Signatures, bitmaps in which every shingle flips one bit, bound the
-overlap of two sets from above; only pairs that pass have their shingles compared.
+overlap of two sets from above. Pairs that pass connect sets to families, and only within
+these are the shingles themselves compared, so that each set's are moved once.
 
-A tile is compared in blocks of a bounded size. A task holds the shingles of its block
-and skips sets that it has already found connected, so that a group of copies gives about as
-many links as it has members. Sets in different blocks of a large tile meet afterwards:
-those outside the tile's largest group are compared with all others.
+Tiles and families are compared in blocks of a bounded size. A task skips sets that it has
+already found connected, so that a group of copies gives about as many links as it has
+members. Sets in different blocks meet afterwards: those outside the largest group are
+compared with all others.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ COUNTED = np.uint64(1 << 62)  # shingles below are counted: nearly all of a set'
 MOST_FREQUENT = 1_000_000
 BLOCK = 1024  # sets in a block, about
 BLOCK_SHINGLES = 1 << 21  # in all sets of a block, about; 16 MB
-SET = "doc_id long, doc long, digest long, node long, n long, tiles array<long>"
+SET = "doc_id long, doc long, digest long, node long, n long, signature binary, tiles array<long>"
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
@@ -53,14 +54,15 @@ def band(n: int) -> int:
     return max(n - 1, 0).bit_length()
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A bitmap for each set, four bits or more for each shingle of the largest; shingles flip bits."""
-    width = max(64, 4 << band(max(map(len, sets))))
-    out = np.zeros((len(sets), width // 64), np.uint64)
-    for row, hashes in zip(out, sets):
-        flips = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
-        row[:] = np.packbits(flips.astype(np.uint8)).view(np.uint64)
-    return out
+def signature(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A bitmap of ``width`` bits, 64 or a larger power of two; every shingle flips a bit."""
+    flips = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
+
+
+def fold(sign: np.ndarray, size: int) -> np.ndarray:
+    """The signature of ``size`` numbers that the same set would have."""
+    return np.bitwise_xor.reduce(sign.reshape(-1, size), axis=0)
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +84,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
     folder = run_dir(docs.sparkSession, "shingles")
     (docs.select(F.col("text").cast("binary")).mapInArrow(count, "shingle long, n long")
-     .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 100").write.parquet(folder))
+     .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 3").write.parquet(folder))
     counted = docs.sparkSession.read.parquet(folder)
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     found = counted.where(F.col("n") > total // MOST_FREQUENT).toPandas()
@@ -101,13 +103,13 @@ def first_shingles(hashes: np.ndarray, percent: int, frequent: tuple[np.ndarray,
 
 
 def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each document's set: its hash ``node``, size and tiles."""
+    """Each document's set: its hash ``node``, size, signature and tiles."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(frequent_shingles(docs, words))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"node": [], "n": [], "tiles": []}
+            out: dict[str, list] = {"node": [], "n": [], "signature": [], "tiles": []}
             for text in batch.column("text"):
                 hashes = shingles(text.as_py(), words)
                 n, at = len(hashes), band(len(hashes))
@@ -116,10 +118,10 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if at and percent * n <= 100 << (at - 1):  # like sets may be in the band below
                     tiles = np.concatenate([tiles, keys * FACTOR + np.uint64(at - 1)])
                 for name, value in zip(out, (xxhash.xxh3_64_intdigest(hashes.tobytes()), n,
-                                             tiles.view(np.int64))):
+                                             signature(hashes, max(64, 2 << at)).tobytes(), tiles.view(np.int64))):
                     out[name].append(value)
             columns = [pa.array(np.array(out["node"], np.uint64).view(np.int64)), pa.array(out["n"], pa.int64()),
-                       pa.array(out["tiles"], pa.list_(pa.int64()))]
+                       pa.array(out["signature"], pa.binary()), pa.array(out["tiles"], pa.list_(pa.int64()))]
             yield pa.record_batch([*batch.columns[:3], *columns], names=["doc_id", "doc", "digest", *out])
 
     return docs.select(F.col("doc_id").cast("long"), *document_key(docs),
@@ -133,7 +135,7 @@ def document_key(docs: DataFrame) -> list[Column]:
 
 
 def stored_shingles(nodes: DataFrame, sets: DataFrame, docs: DataFrame, words: int, folder: str) -> DataFrame:
-    """``node, shingles`` of the given sets, hashed again from a text of each.
+    """``node, value``: the shingles of the given sets, hashed again from a text of each.
 
     ``sets`` names a document of each set. Only these texts are moved: their names are
     broadcast up to a bound, and shuffled beyond it.
@@ -141,30 +143,42 @@ def stored_shingles(nodes: DataFrame, sets: DataFrame, docs: DataFrame, words: i
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [shingles(text.as_py(), words).tobytes() for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(values, pa.binary())], names=["node", "shingles"])
+            yield pa.record_batch([batch.column(0), pa.array(values, pa.binary())], names=["node", "value"])
 
     spark = docs.sparkSession
     nodes.join(sets.select("node", "doc", "digest"), "node").write.parquet(f"{folder}/named")
     named = spark.read.parquet(f"{folder}/named")
     texts = docs.select(*document_key(docs), F.col("text").cast("binary").alias("text"))
     (join_small(texts, named, ["doc", "digest"], "inner", named.count()).select("node", "text")
-     .mapInArrow(hashed, "node long, shingles binary").dropDuplicates(["node"])
+     .mapInArrow(hashed, "node long, value binary").dropDuplicates(["node"])
      .write.parquet(f"{folder}/shingles"))
     return spark.read.parquet(f"{folder}/shingles")
 
 
-def connect(rows: pa.Table, percent: int) -> pa.Table:
+def connect(rows: pa.Table, percent: int, exact: bool) -> pa.Table:
     """``a, b``: links between alike sets of a block that connect all that can be connected in it.
 
     Sets that ``ask`` are compared with those that ``answer``. Sets of one ``label`` are
-    connected already. Signatures bound the overlap first; the likeliest pairs come first.
+    connected already. ``value`` has a set's signature, or its shingles if ``exact``. Signatures
+    bound the overlap; the likeliest pairs come first, and their shingles decide if known.
     """
     rows = rows.sort_by("n")
     node, n = rows["node"].to_numpy(), rows["n"].to_numpy()
     ask, answer = (rows[c].to_numpy() for c in ("ask", "answer"))
     label = rows["label"].to_numpy().copy()
-    sets = [np.frombuffer(value.as_py(), np.uint64) for value in rows["shingles"]]
-    signs, links = signatures(sets), []
+    sets = [np.frombuffer(value.as_py(), np.uint64) for value in rows["value"]]
+    if exact:
+        width = max(64, 4 << band(int(n[-1])))
+        signs = np.stack([signature(hashes, width) for hashes in sets])
+    else:
+        size = min(map(len, sets))
+        signs = np.stack([fold(sign, size) for sign in sets])
+
+    def alike(i: int, j: int) -> bool:
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * common >= percent * (n[i] + n[j] - common)
+
+    links = []
     least, most = np.searchsorted(n, -(-percent * n // 100)), np.searchsorted(n, 100 * n // percent, side="right")
     for i in np.flatnonzero(ask):
         j = np.arange(least[i], most[i])
@@ -175,8 +189,7 @@ def connect(rows: pa.Table, percent: int) -> pa.Table:
         j = j[fits][np.argsort(-bound[fits], kind="stable")]
         while len(j):
             other, j = j[0], j[1:]
-            common = len(np.intersect1d(sets[i], sets[other], assume_unique=True))
-            if 100 * common >= percent * (n[i] + n[other] - common):
+            if not exact or alike(i, other):
                 links.append((node[i], node[other]))
                 label[label == label[other]] = label[i]
                 j = j[label[j] != label[i]]
@@ -198,12 +211,6 @@ def each(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def links_in(blocks: DataFrame, hashed: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: what ``connect`` finds in each block, named by ``tile, x, y``."""
-    return (blocks.select("tile", "x", "y", "node", "n", "label", "ask", "answer").join(hashed, "node")
-            .groupBy("tile", "x", "y").applyInArrow(lambda rows: connect(rows, percent), "a long, b long"))
-
-
 def across_blocks(tiles: DataFrame, found: DataFrame) -> DataFrame:
     """Blocks in which the sets outside each tile's largest group meet all others of the tile."""
     labelled = (tiles.join(found, "node", "left")
@@ -222,6 +229,34 @@ def across_blocks(tiles: DataFrame, found: DataFrame) -> DataFrame:
     return asking.unionByName(answering).withColumn("answer", ~F.col("ask"))
 
 
+def connected(members: DataFrame, values: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """``node, component`` of the sets that ``connect`` links with others of their tile.
+
+    ``members`` has ``tile, node, n``, ``values`` the ``value`` of each node. Both are stored.
+    """
+    spark, folder = members.sparkSession, run_dir(members.sparkSession, "links")
+
+    def links(blocks: DataFrame, name: str) -> DataFrame:
+        (blocks.select("tile", "x", "y", "node", "n", "label", "ask", "answer").join(values, "node")
+         .groupBy("tile", "x", "y").applyInArrow(lambda rows: connect(rows, percent, exact), "a long, b long")
+         .write.parquet(f"{folder}/{name}"))
+        return spark.read.parquet(f"{folder}/{name}")
+
+    sizes = (members.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("members"),
+                                         F.sum("n").alias("total"))
+             .select("tile", "hub", parts("members", "total").alias("parts")))
+    tiles = members.join(sizes, "tile")
+    # One member of a tile is in all its blocks, which connects groups that are dealt to several.
+    own = F.when(F.col("node") == F.col("hub"), each("parts")).otherwise(F.array(part("parts")))
+    within = links(tiles.withColumn("x", F.explode(own)).withColumn("y", F.lit(0))
+                   .withColumn("label", F.col("node")).withColumn("ask", F.lit(True))
+                   .withColumn("answer", F.lit(True)), "within")
+    found, large = components(within), tiles.where("parts > 1")
+    if large.isEmpty():
+        return found
+    return components(within.union(links(across_blocks(large, found), "across")))
+
+
 def like_groups(sets: DataFrame, listed: DataFrame, docs: DataFrame, words: int,
                 percent: int) -> DataFrame:
     """``node, component`` of the sets that are linked with another one.
@@ -239,23 +274,13 @@ def like_groups(sets: DataFrame, listed: DataFrame, docs: DataFrame, words: int,
     shared = stored(listed.join(several.select("tile"), "tile").distinct(), "shared")
     # Like sets share many tiles. Tiles with the same members (and so the same xor) count once.
     same = shared.groupBy("tile").agg(F.bit_xor("node").alias("same"))
-    members = stored(shared.join(same, "tile").select(F.col("same").alias("tile"), "node").distinct()
-                     .join(sets.select("node", "n"), "node"), "members")
-    sizes = (members.groupBy("tile").agg(F.min("node").alias("hub"), F.count("*").alias("members"),
-                                         F.sum("n").alias("total"))
-             .select("tile", "hub", parts("members", "total").alias("parts")))
-    tiles = members.join(sizes, "tile")
-    hashed = stored_shingles(members.select("node").distinct(), sets, docs, words, folder)
-    # One member of a tile is in all its blocks, which connects groups that are dealt to several.
-    own = F.when(F.col("node") == F.col("hub"), each("parts")).otherwise(F.array(part("parts")))
-    blocks = (tiles.withColumn("x", F.explode(own)).withColumn("y", F.lit(0)).withColumn("label", F.col("node"))
-              .withColumn("ask", F.lit(True)).withColumn("answer", F.lit(True)))
-    links = stored(links_in(blocks, hashed, percent), "links")
-    found = components(links)
-    large = tiles.where("parts > 1")
-    if large.isEmpty():
-        return found
-    return components(links.union(stored(links_in(across_blocks(large, found), hashed, percent), "more-links")))
+    tiles = stored(shared.join(same, "tile").select(F.col("same").alias("tile"), "node").distinct()
+                   .join(sets.select("node", "n"), "node"), "tiles")
+    families = connected(tiles, sets.select("node", F.col("signature").alias("value")), percent, exact=False)
+    members = stored(families.select(F.col("component").alias("tile"), "node")
+                     .join(sets.select("node", "n"), "node"), "families")
+    hashed = stored_shingles(members.select("node"), sets, docs, words, folder)
+    return connected(members, hashed, percent, exact=True)
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -274,8 +299,8 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     every = spark.read.parquet(f"{folder}/all")
     (every.where("n > 0").groupBy("node")
      .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc", "digest")).alias("at"),
-          F.max("n").alias("n"))
-     .select("node", "doc_id", "at.*", "n").write.parquet(f"{folder}/distinct"))
+          F.max("n").alias("n"), F.max("signature").alias("signature"))
+     .select("node", "doc_id", "at.*", "n", "signature").write.parquet(f"{folder}/distinct"))
     sets = spark.read.parquet(f"{folder}/distinct")
     listed = every.select("node", F.explode("tiles").alias("tile"))
     groups = like_groups(sets, listed, docs, words, percent)
