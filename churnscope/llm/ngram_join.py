@@ -254,7 +254,10 @@ def connected(members: DataFrame, values: DataFrame, percent: int, exact: bool)
     found, large = components(within), tiles.where("parts > 1")
     if large.isEmpty():
         return found
-    return components(within.union(links(across_blocks(large, found), "across")))
+    more = links(across_blocks(large, found), "across")
+    if more.isEmpty():
+        return found
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def like_groups(sets: DataFrame, listed: DataFrame, docs: DataFrame, words: int,
