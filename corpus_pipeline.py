@@ -6,6 +6,7 @@ and returns those it keeps; the last one returns their token ids.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,8 +17,14 @@ from churnscope.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without a letter or far from every language of the corpus."""
+    """Drops documents without a letter or far from every language of the corpus.
+
+    If no document has a language label, all with a letter are kept, with a warning.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        warnings.warn("no document has a language label; all documents with a letter are kept")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language(F.col("text"), model)["accepted"])
 
 
