@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnscope.llm import jobs, language_id, quality
@@ -56,3 +57,12 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path, word_tokenizer):
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(30))
+
+
+def test_language_stage_without_labels_keeps_documents(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(1, "plain text", None), (2, "123", None), (3, None, None), (4, "é", None)],
+                                 "doc_id long, text string, lang string")
+    with pytest.warns(UserWarning, match="language label"):
+        kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 4} and kept.columns == docs.columns
