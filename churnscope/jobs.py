@@ -17,15 +17,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import (audiences, changes, drift, history, labels_check, model, profile,
-                                  quality, sketches)
+from churnscope.operators import (audiences, changes, drift, history, hotspots, labels_check, model, periods,
+                                  profile, quality, sketches)
 from churnscope.operators.cleaning import add_features, clean
 from churnscope.plans import dashboard as dashboard_plan
 from churnscope.plans import refresh as refresh_plan
-from churnscope.plans import drivers, lasting_keys, publish, reports
+from churnscope.plans import drivers, forecast, lasting_keys, publish, reports
 from churnscope.plans.star import Star, build_star, stage
 from churnscope.session import output_dir
-from churnscope.sources import csv_lines, type_check, warehouse
+from churnscope.sources import csv_lines, merging, type_check, warehouse
 from churnscope.sources.tables import replace_and_read, table_exists, write_table
 from churnscope.streaming import merge, weekly
 
@@ -289,6 +289,33 @@ def churn_model_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.churn_model_lift(gold_rows(spark, data_dir))
 
 
+def churn_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of up to three attribute values whose churn stands out, worst first."""
+    return hotspots.churn_hotspots(gold_rows(spark, data_dir), reports.CATEGORICAL_ATTRIBUTES)
+
+
+def expected_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue that remaining customers may take with them within a year.
+
+    Predicted and actual churn of customers held out of the forecast go to the log.
+    """
+    gold = gold_rows(spark, data_dir)
+    for row in forecast.forecast_check(gold).collect():  # one row a contract
+        log.info("held out, contract %s: %d of %d rows churned, %.1f predicted", row["contract"],
+                 row["churned"], row["customers"], row["expected_churned"])
+    return forecast.expected_revenue_loss(gold)
+
+
+def churn_rate_ranges(spark: SparkSession, data_dir: str, base: str = "Two year") -> DataFrame:
+    """Each contract's churn rate and ratio to the ``base`` contract's, with 95 percent ranges."""
+    return forecast.churn_rate_ranges(star(spark, data_dir), base)
+
+
+def adjusted_churn_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn by payment method, plain and as if all had the same mix of contracts and tenure."""
+    return forecast.adjusted_churn_by_payment(star(spark, data_dir))
+
+
 # Layer builds ------------------------------------------------------------------
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,6 +515,18 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze
 
 
+def merge_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge overlapping export files into one stored extract; a row that several deliver counts once.
+
+    How many rows each file added is stored beside it, as ``added_rows``.
+    """
+    root = output_dir(spark, "merge_exports")
+    typed = csv_lines.type_extract(_landed(spark, data_dir).rows).rows
+    held = replace_and_read(merging.rows_per_file(typed), f"{root}/rows_per_file")
+    write_table(merging.added_rows(held), f"{root}/added_rows")
+    return replace_and_read(merging.merge_files(held), f"{root}/merged")
+
+
 def export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, name and check every layer and mart table from the export lines; their row counts.
 
@@ -518,6 +557,13 @@ def change_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.lag_summary(_changes(spark, data_dir))
 
 
+def customers_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers with changes in any span of months, from one stored sketch a month."""
+    sketched = replace_and_read(periods.monthly_sketches(_changes(spark, data_dir)),
+                                f"{output_dir(spark, 'customers_per_period')}/monthly_sketches")
+    return periods.customers_per_period(sketched)
+
+
 def subscriber_state_as_of(spark: SparkSession, data_dir: str,
                            instant: datetime = datetime(2026, 4, 1, tzinfo=timezone.utc)) -> DataFrame:
     """The subscriber table as it stood at ``instant``."""
