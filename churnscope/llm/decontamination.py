@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from churnscope.llm.words import words
+from churnscope.session import run_dir
 
 
 def run_length(window: int) -> int:
@@ -18,8 +19,11 @@ def run_length(window: int) -> int:
 
 
 def run_hash(text_words: Column, at: Column, window: int) -> Column:
-    """Hash of the run of words that starts at ``at`` (from 0)."""
-    return F.xxhash64(F.lit(window), F.slice(text_words, at + 1, run_length(window)))
+    """Hash of the run of words that starts at ``at`` (from 0).
+
+    Words are looked up one by one, as slicing copies the whole text each time.
+    """
+    return F.xxhash64(F.lit(window), *(F.get(text_words, at + i) for i in range(run_length(window))))
 
 
 def item_runs(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
@@ -64,27 +68,34 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     runs, lengths = item_runs(benchmark, window)
     blocks = max(1, -(-runs.count() // block))
     text_words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                             F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
+                             F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w")
+                             ).withColumn("n_words", F.size("w"))
 
     def places(length: int) -> Column:
+        """Where runs are looked up, each with the words that a window around the run may have."""
         run = run_length(length)
+        spare = length - run
         return F.when(F.size("w") >= length, F.transform(
-            F.sequence(F.lit(0), F.size("w") - run, F.lit(length - run + 1)),
-            lambda at: F.struct(at.alias("at"), run_hash(F.col("w"), at, length).alias("run")))
-        ).otherwise(F.array().cast("array<struct<at:int,run:bigint>>"))
+            F.sequence(F.lit(0), F.size("w") - run, F.lit(spare + 1)),
+            lambda at: F.struct(at.alias("at"), run_hash(F.col("w"), at, length).alias("run"),
+                                F.array(*(F.get("w", at + i) for i in range(-spare, length))).alias("near")))
+        ).otherwise(F.array().cast("array<struct<at:int,run:bigint,near:array<string>>>"))
 
     # Every document also looks up one run that always matches, so that it has a row.
-    always = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).cast("long").alias("run")))
-    probes = text_words.select("*", F.size("w").alias("n_words"), F.explode_outer(
+    no_words = F.array().cast("array<string>")
+    always = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).cast("long").alias("run"), no_words.alias("near")))
+    # Its words are not needed beside the probes, or each of them would carry the whole text.
+    probes = text_words.select("row", "doc_id", "text_hash", "n_words", F.explode(
         F.concat(always, *map(places, lengths))).alias("probe"))
     always_row = docs.sparkSession.range(1).select(
         F.lit(1).alias("window"), F.lit(0).cast("long").alias("run"), F.lit(0).alias("before"),
-        F.array().cast("array<string>").alias("around"), F.array().cast("array<string>").alias("items"))
+        no_words.alias("around"), no_words.alias("items"))
     first = F.col("probe.at") - F.col("before")  # the document's place for the words around
-    same = F.filter(
-        F.transform(F.sequence(F.lit(0), F.size("around") - F.col("window")), lambda k: first + k),
-        lambda start: F.when(start >= 0, F.slice("w", start + 1, F.col("window")) == F.slice(
-            "around", start - first + 1, F.col("window"))).otherwise(False))
+    ahead = F.size("probe.near") - F.col("window") - F.col("before")  # their place in ``near``
+    same = F.transform(F.filter(
+        F.sequence(F.lit(0), F.size("around") - F.col("window")),
+        lambda k: F.slice("probe.near", ahead + k + 1, F.col("window")) == F.slice("around", k + 1, F.col("window"))),
+        lambda k: first + k)
     starts = F.when(F.size("around") > 0, same).otherwise(F.array().cast("array<int>"))
     hits = None
     for number in range(blocks):
@@ -103,8 +114,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that hold no window of the benchmark."""
-    found = (find_passages(docs, benchmark, window).where("n_hit > 0")
-             .select(F.col("doc_id").alias("found_id"), "text_hash").distinct())
+    """The rows of ``docs``, with all their columns, that hold no window of the benchmark.
+
+    What was found is stored first: from its size Spark sees whether it can be
+    broadcast, so that texts are shuffled only if very many documents are hit.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "contaminated")
+    (find_passages(docs, benchmark, window).where("n_hit > 0")
+     .select(F.col("doc_id").alias("found_id"), "text_hash").distinct().write.parquet(folder))
+    found = spark.read.parquet(folder)
     return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
                      & (F.xxhash64(docs["text"]) == found["text_hash"]), "left_anti")

@@ -38,6 +38,14 @@ def test_passages_equal_brute_force(spark, odd_docs, empty_docs):
     assert decontamination.find_passages(docs, benchmark.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_passages_in_a_very_long_text(spark):
+    item = "one two three four five six seven eight nine ten eleven"
+    text = "word " * 150_000 + item + " word" * 150_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([("a", item)], "item_id string, text string")).first()
+    assert (found.n_words, found.n_hit, found["items"]) == (300_011, 11, ["a"])
+
+
 def test_licence_phrases(spark, odd_docs, empty_docs):
     texts = ["CC-BY and cc, by; All rights\nreserved. by cc", "the GNU General Public License, version 3.",
              "general public", None, "Licensed under the Apache License, Version 2.0.", "Released under the MIT License.",
