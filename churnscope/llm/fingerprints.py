@@ -80,17 +80,37 @@ def similar_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 3,
             .select("query", "fp").distinct())
 
 
-def in_ranges(rows: DataFrame, groups: int = 100_000) -> DataFrame:
+def count_similar(prints: DataFrame, asked: Column, radius: int = 3) -> DataFrame:
+    """Adds ``n_similar`` to the rows that are ``asked`` for: how many rows' ``fp`` lie within ``radius`` bits.
+
+    A row counts itself and its copies. ``prints`` should be a stored table. Other rows get null.
+    """
+    queries, others = prints.where(asked), prints.where(~F.coalesce(asked, F.lit(False)))
+    held = prints.groupBy("fp").agg(F.count(F.lit(1)).alias("rows"))
+    found = (similar_fingerprints(queries, prints, radius).join(held, "fp")
+             .groupBy(F.col("query").alias("fp")).agg(F.sum("rows").alias("n_similar")))
+    return (queries.join(found, "fp").select(*prints.columns, "n_similar")
+            .union(others.withColumn("n_similar", F.lit(None).cast("long"))))
+
+
+def in_ranges(rows: DataFrame, groups: int = 100_000, cuts: int = 100) -> DataFrame:
     """``rows`` cut into ``range``s of ``doc_id``, each with a ``guest``: the row after its last.
 
     The order is by descending ``doc_id``, nulls last and equal ids by ``text``;
-    the first row follows the last. There are up to ``groups`` ranges, of about
-    1000 rows or more.
+    the first row follows the last. Ids are cut at ``cuts`` quantiles, so that a few far
+    ids don't crowd the others together, and then evenly, into up to ``groups``
+    ranges of about 1000 rows or more.
     """
-    low, high, n = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // min(groups, max(1, n // 1000)) + 1
-    ranged = rows.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)))
+    shares = [i / cuts for i in range(cuts + 1)]
+    n, bounds = rows.agg(F.count("*"), F.percentile_approx("doc_id", shares, 100 * cuts)).first()
+    bounds = sorted(set(bounds or [0]))
+    pieces = min(groups, max(1, n // 1000)) // len(bounds) + 1
+    widths = [(end - start) // pieces + 1 for start, end in zip(bounds, bounds[1:] + bounds[-1:], strict=True)]
+    part = F.greatest(F.size(F.filter(F.lit(bounds), lambda b: b <= F.col("doc_id"))), F.lit(1)) - 1
+    inner = F.floor((F.col("doc_id") - F.get(F.lit(bounds), part)) / F.get(F.lit(widths), part))
+    # Ids beyond the outermost bounds belong to the first or last piece.
+    place = part.cast("long") * pieces + F.greatest(F.least(inner, F.lit(pieces - 1)), F.lit(0))
+    ranged = rows.withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(place).cast("long"))
     heads = ranged.groupBy("range").agg(F.max("doc_id").alias("head"))
     # At most as many rows as ranges: one task sorts them, and they may be broadcast.
     down = Window.orderBy(F.desc("range"))

@@ -99,17 +99,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of each document, and its likeness to an edited text and to the next document."""
-    found = fingerprints.compare_with_edits(table(spark, data_dir, "documents"))
+    """Fingerprint of each document, and its likeness to an edited text and to the next document.
+
+    For ids divisible by 100, ``n_similar`` counts the documents within 3 bits, among all.
+    """
+    folder = run_dir(spark, "fingerprints")
+    (fingerprints.compare_with_edits(table(spark, data_dir, "documents"))
+     .withColumn("edited", F.sha2("edited", 256)).write.parquet(folder))
+    found = fingerprints.count_similar(spark.read.parquet(folder), F.col("doc_id") % 100 == 0)
 
     def digits(fp: str) -> Column:
         return F.lpad(F.lower(F.hex(fp)), 16, "0")
 
     return found.select(
-        "doc_id", F.col("n_chars").cast("long"), F.sha2("edited", 256).alias("edited_sha256"),
+        "doc_id", F.col("n_chars").cast("long"), F.col("edited").alias("edited_sha256"),
         digits("fp").alias("fingerprint"), digits("edited_fp").alias("edited_fingerprint"),
         fingerprints.likeness(F.col("fp"), F.col("edited_fp")).alias("near_edited"),
-        fingerprints.likeness(F.col("fp"), F.col("next_fp")).alias("near_next"))
+        fingerprints.likeness(F.col("fp"), F.col("next_fp")).alias("near_next"), "n_similar")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,21 @@ def test_search_finds_all_within_the_radius(spark):
     found = {tuple(r) for r in fingerprints.similar_fingerprints(frame.limit(25), frame).collect()}
     queries = [r.fp for r in frame.limit(25).collect()]
     assert found == {(a, b) for a in queries for b in near if (a ^ b).bit_count() <= 3}
+
+
+def test_similar_documents_are_counted_with_their_copies(spark):
+    dice = random.Random(6)
+    near = [dice.getrandbits(63) for _ in range(20)]
+    near += [p ^ (1 << dice.randrange(63)) ^ (1 << dice.randrange(63)) for p in near] + near[:7] * 3
+    rows = spark.createDataFrame(list(enumerate(near)) + [(None, near[0])], "doc_id long, fp long")
+    found = fingerprints.count_similar(rows, F.col("doc_id") % 10 == 0).collect()
+    assert len(found) == len(near) + 1
+    for row in found:
+        asked = row.doc_id is not None and row.doc_id % 10 == 0
+        assert row.n_similar == (sum((row.fp ^ p).bit_count() <= 3 for p in [*near, near[0]]) if asked else None)
+
+
+def test_far_ids_do_not_crowd_the_others_into_one_range(spark):
+    ids = spark.range(100_000).union(spark.range(10**15, 10**15 + 1)).selectExpr("id doc_id", "'' text")
+    sizes = [r["count"] for r in fingerprints.in_ranges(ids).where("not guest").groupBy("range").count().collect()]
+    assert sum(sizes) == 100_001 and max(sizes) < 5000
