@@ -2,7 +2,8 @@
 
 The source folder receives one Parquet file per CSV export file, holding
 that file's ``(line_id, file_name, line_no, line)`` rows, so every CSV file
-is whole inside one micro-batch. Each batch is landed like a batch load and
+is whole inside one micro-batch. A batch takes files up to a number of bytes,
+so many small files don't each pay for a batch. It is landed like a batch load and
 written to its own ``_batch`` partition with a dynamic overwrite: a batch
 replayed after a restart replaces its own output, so every file lands once.
 """
@@ -25,6 +26,9 @@ OUTPUT_SCHEMAS = {
 }
 
 
+DEFAULT_BATCH_BYTES = 512 << 20
+
+
 def _append(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
@@ -38,10 +42,12 @@ def land_batch(lines: DataFrame, batch_id: int, out_root: str) -> None:
 
 
 def start_landing(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                  files_per_batch: int = 1, available_now: bool = True,
-                  schema: str = LINE_SCHEMA) -> StreamingQuery:
-    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source))
+                  files_per_batch: int | None = None, available_now: bool = True,
+                  schema: str = LINE_SCHEMA, bytes_per_batch: int = DEFAULT_BATCH_BYTES) -> StreamingQuery:
+    """Land the files of ``source``: ``files_per_batch`` at a time, or without it up to ``bytes_per_batch``."""
+    limit = (("maxFilesPerTrigger", files_per_batch) if files_per_batch
+             else ("maxBytesPerTrigger", bytes_per_batch))
+    lines = spark.readStream.schema(schema).option(*limit).parquet(source)
     writer = (lines.writeStream.foreachBatch(lambda df, i: land_batch(df, i, out_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

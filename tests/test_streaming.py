@@ -72,3 +72,25 @@ def test_landing_stream_any_file_order(spark, small_dir):
     assert _rows(landing.landed_table(spark, f"{root}/out").collect()) == _rows(batch.rows.collect())
     assert _rows(landing.landed_table(spark, f"{root}/out", "csv_line_errors").collect()) == \
         _rows(batch.line_errors.collect())
+
+
+def test_landing_takes_small_files_together_and_each_once(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="landing-together-")
+    lines = spark.read.parquet(f"{small_dir}/extract_lines.parquet")
+    export = lines.where(F.col("file_name") == lines.first()["file_name"])
+
+    def arrive(names):
+        for name in names:
+            export.withColumn("file_name", F.lit(name)).coalesce(1).write.parquet(f"{root}/src/{name}")
+
+    def run():
+        landing.start_landing(spark, f"{root}/src/*", f"{root}/out", f"{root}/ckpt").awaitTermination()
+        stored = spark.read.parquet(f"{root}/out/landing")
+        return {r["_batch"]: r["files"] for r in stored.groupBy("_batch").agg(
+            F.count_distinct("file_name").alias("files")).collect()}
+
+    arrive(["a", "b", "c"])
+    assert run() == {0: 3}
+    arrive(["d", "e"])
+    assert run() == {0: 3, 1: 2}
+    assert landing.landed_table(spark, f"{root}/out").count() == 5 * land(export).rows.count()
