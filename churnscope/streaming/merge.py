@@ -15,8 +15,10 @@ Per micro-batch:
 3. rebuild only the buckets those customers live in: their old rows are
    removed (hot ids split off by ``skew_join``) and the cleaned new image, or
    a tombstone, is added;
-4. checkpoint the new bucket contents and replace those buckets with a
-   dynamic partition overwrite, then refresh the per-bucket KPI partials.
+4. store the new bucket contents and replace those buckets with a dynamic
+   partition overwrite, then refresh the per-bucket KPI partials.
+
+What a batch stores on its way is Parquet too, a fraction of a checkpoint's size.
 
 With a table format that supports ``MERGE INTO`` the same plan is one
 statement; this version needs only Parquet.
@@ -33,7 +35,8 @@ from churnscope.operators.changes import latest_events
 from churnscope.operators.cleaning import silver_projection
 from churnscope.operators.joins import join_small, skew_join
 from churnscope.schemas import EXTRACT_COLUMNS, SILVER_COLUMNS
-from churnscope.session import shared_dir
+from churnscope.session import run_dir
+from churnscope.sources.tables import replace_and_read
 
 BUCKET, AT, ID, DELETED = "_bucket", "_changed_at", "_change_id", "_deleted"
 DEFAULT_BUCKETS = 64
@@ -95,10 +98,10 @@ def _new_images(winners: DataFrame, buckets: int) -> DataFrame:
 def merge_batch(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> int:
     """Apply one batch of change events to the merged table; return the customers changed."""
     spark = batch.sparkSession
-    shared_dir(spark)
-    latest = latest_events(batch.select("change_id", "customerID", "op", "changed_at",
-                                        "received_at", *EXTRACT_COLUMNS[1:]))
-    latest = latest.withColumn(BUCKET, bucket_of(F.col("customerID"), buckets)).checkpoint()
+    folder = run_dir(spark, "merge")
+    latest = latest_events(batch.select("change_id", "customerID", "op", "changed_at", *EXTRACT_COLUMNS[1:]))
+    latest = replace_and_read(latest.withColumn(BUCKET, bucket_of(F.col("customerID"), buckets)),
+                              f"{folder}/latest")
     n_latest = latest.count()
     if n_latest == 0:
         return 0
@@ -108,10 +111,10 @@ def merge_batch(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) ->
                            "customer_id", "left_semi", n_latest)
                 .groupBy("customer_id").agg(F.max(F.struct(AT, ID)).alias("_v")))
     event_v = F.struct(F.col("changed_at").alias(AT), F.col("change_id").alias(ID))
-    winners = (join_small(latest, versions.withColumnRenamed("customer_id", "customerID"),
-                          "customerID", "left", n_latest)
-               .where(F.col("_v").isNull() | F.col("_v")[AT].isNull() | (event_v > F.col("_v")))
-               .drop("_v")).checkpoint()
+    winners = replace_and_read(
+        join_small(latest, versions.withColumnRenamed("customer_id", "customerID"), "customerID", "left", n_latest)
+        .where(F.col("_v").isNull() | F.col("_v")[AT].isNull() | (event_v > F.col("_v"))).drop("_v"),
+        f"{folder}/winners")
     n_winners = winners.count()
     seen = [r[0] for r in latest.select(BUCKET).distinct().collect()]  # at most `buckets`
     if n_winners == 0:
@@ -122,7 +125,7 @@ def merge_batch(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) ->
     kept = skew_join(table.where(F.col(BUCKET).isin(touched)),
                      winners.select(F.col("customerID").alias("customer_id")),
                      "customer_id", "left_anti")
-    rebuilt = kept.unionByName(_new_images(winners, buckets)).checkpoint()
+    rebuilt = replace_and_read(kept.unionByName(_new_images(winners, buckets)), f"{folder}/rebuilt")
     (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     refresh_kpis(spark, path, seen)

@@ -1,11 +1,13 @@
 """Streams give the same final tables whatever the batching, order or restarts."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from churnscope import jobs
 from churnscope.operators.cleaning import clean
+from churnscope.session import shared_dir
 from churnscope.sources.csv_lines import land
 from churnscope.streaming import landing, merge, weekly
 from tests.test_reports_sql import _rows, duck
@@ -47,6 +49,19 @@ def test_merge_batch_replay_changes_nothing(spark, small_dir):
     assert _rows(merge.current(spark, table).collect()) == once
 
 
+def test_merge_stores_its_steps_as_tables_not_checkpoints(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="merge-steps-")
+    merge.initialize(clean(jobs.extract(spark, small_dir)).silver, f"{root}/subscribers", buckets=4)
+    batch = spark.read.parquet(f"{small_dir}/subscriber_changes.parquet")
+
+    def checkpoints():
+        return {name for name in os.listdir(shared_dir(spark).removeprefix("file:")) if name.startswith("rdd-")}
+
+    before = checkpoints()
+    assert merge.merge_batch(batch, f"{root}/subscribers", buckets=4) > 0
+    assert checkpoints() == before
+
+
 def test_weekly_counts_resume_after_restart(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="weekly-test-")
     schema = _split_feed(spark, odd_dir, root, parts=2)
