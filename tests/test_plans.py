@@ -2,7 +2,7 @@
 
 from churnscope import jobs
 from churnscope.operators.numbering import dense_number
-from churnscope.plans.star import CUSTOMER_COLUMNS
+from churnscope.plans.star import CUSTOMER_COLUMNS, build_star
 
 
 def plan(df):
@@ -53,3 +53,10 @@ def test_facts_are_scanned_once_for_all_breakdowns(spark, small_dir):
     for job in (jobs.dashboard_refresh, jobs.rank_segments, jobs.churn_cube):
         scans = [line for line in plan(job(spark, small_dir)).splitlines() if "FileScan parquet" in line]
         assert sum("churn_flag" in line for line in scans) == 1, job.__name__
+
+
+def test_fact_takes_small_keys_before_it_meets_the_customers(spark, small_dir):
+    fact = build_star(jobs.gold_rows(spark, small_dir)).fact
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    outermost = next(line for line in plan.splitlines() if "Join " in line)
+    assert "customer_id" in outermost and "payment_method" not in outermost
