@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope import jobs
 from churnscope.operators import history
@@ -110,3 +111,31 @@ def test_difference_of_two_runs(silver, feed):
         "b": ("removed", 1, 0, [], -1, -29.85), "c": ("added", 0, 1, [], 1, 29.85)}
     twice = history.refresh_diff(before, before.union(before)).where("customer_id = 'b'").first()
     assert (twice.change, twice.changed_columns, twice.rows_after) == ("changed", [], 2)
+
+
+def test_single_rows_are_compared_without_taking_them_apart(spark, silver):
+    gold = add_features(silver).where("customer_id = 'b'")
+    before = gold.crossJoin(spark.range(50)).withColumn("customer_id", F.concat("customer_id", "id")).drop("id")
+    moved = before.withColumn("contract", F.lit("Two year")).withColumn("tenure", F.lit(None).cast("int"))
+    several = before.where("customer_id = 'b7'").withColumn("gender", F.lit(None).cast("string"))
+    differences = history.refresh_diff(before, moved.union(several))
+    found = {r.customer_id: r.changed_columns for r in differences.collect()}
+    assert found.pop("b7") == ["gender", "tenure", "contract"]
+    assert len(found) == 49 and set(map(tuple, found.values())) == {("tenure", "contract")}
+    assert rows_made(differences, "Generate") == [3 * 24]  # the rows of b7 alone
+
+
+def rows_made(df, operator):
+    """How many rows each ``operator`` of the plan made when ``df`` was last computed."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            nodes.append(node.plan())
+        elif node.nodeName() == operator:
+            found.append(node.metrics().apply("numOutputRows").value())
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return found
