@@ -21,6 +21,15 @@ def test_churn_model_beats_chance_on_held_out_rows(spark, odd_dir):
     assert all_scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
 
 
+def test_model_trains_on_small_pieces(spark, odd_dir, monkeypatch, tmp_path):
+    gold = jobs.gold_rows(spark, odd_dir).where("churn_flag is not null").limit(500)
+    monkeypatch.setattr(model, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(model, "run_dir", lambda spark, label: str(tmp_path / label))
+    fitted = model.train(gold)
+    pieces = spark.read.parquet(str(tmp_path / "training" / "rows")).groupBy(F.input_file_name()).count().collect()
+    assert len(pieces) >= 5 and max(r["count"] for r in pieces) <= 100
+
+
 def test_approx_customers_within_two_percent(spark, odd_dir):
     silver = jobs.silver_rows(spark, odd_dir)
     exact = {r[0]: r[1] for r in silver.groupBy("contract").agg(F.count_distinct("customer_id")).collect()}
