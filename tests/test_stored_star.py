@@ -50,3 +50,9 @@ def test_a_segment_can_be_chosen(spark, small_dir):
     assert jobs.segment_kpis(spark, small_dir, None).first().total == 0
     ratios = {r.contract: r.ratio_to_base for r in jobs.churn_rate_ratio(spark, small_dir, "One year").collect()}
     assert ratios["One year"] == 1.0
+
+
+def test_a_kept_star_holds_the_staging_rows_once(spark, small_dir, output_root):
+    jobs.top_segment(spark, small_dir)
+    (star,) = (path for path in (output_root / "stars").iterdir() if (path / "fact_churn").exists())
+    assert sorted(os.listdir(star)) == ["dim_contract", "dim_customer", "dim_payment", "fact_churn", "gold_export"]
