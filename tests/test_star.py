@@ -1,5 +1,6 @@
 """Dense keys, skew-aware joins and the fact's grain."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -67,3 +68,13 @@ def test_fact_grain_and_null_keys(spark):
     assert by_id["E"][0].tenure_bucket == "Loyal"
     keys = sorted(r.customer_key for r in s.dim_customer.collect())
     assert keys == list(range(1, len(keys) + 1))
+
+
+@pytest.mark.parametrize("parts", [1, 3, 40])
+def test_equal_rows_are_numbered_once(spark, parts):
+    rows = [(a, b) for a in ("x", "y", None) for b in (None, "p", "q")]
+    df = spark.createDataFrame(rows * 5 + [("y", "p")] * 500, "a string, b string").repartition(7)
+    got = dense_number(df, ["a", "b"], "k", partitions=parts, distinct=True)
+    expected = sorted(rows, key=lambda r: [(x is None, x or "") for x in r])
+    assert got.rows == 9 and [tuple(r) for r in got.df.orderBy("k").collect()] == [
+        (k, *row) for k, row in enumerate(expected, 1)]
