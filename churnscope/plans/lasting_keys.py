@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators.numbering import Numbered, dense_number
 from churnscope.plans.star import DIMENSIONS, Star, fact_churn
+from churnscope.session import run_dir
 from churnscope.sources.tables import replace_and_read
 
 
@@ -19,17 +20,18 @@ def extend_dimension(previous: DataFrame, stg: DataFrame, columns: list[str], ke
     """``previous`` with the new combinations of ``columns`` in ``stg`` numbered on from its highest key.
 
     Nulls are equal. ``is_current`` tells whether ``stg`` holds the combination. One that
-    went and comes back has its old key.
+    went and comes back has its old key. Old and present combinations are brought together
+    once, and stored for the two reads that follow.
     """
-    found = stg.select(*(F.col(c).alias(f"_{c}") for c in columns)).distinct()
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
-    old = previous.select(key, *columns)
-    kept = (old.join(found.withColumn("is_current", F.lit(True)), same, "left")
-            .select(key, *columns, F.coalesce("is_current", F.lit(False)).alias("is_current")))
-    highest = old.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
-    new = found.join(old, same, "left_anti").select(*(F.col(f"_{c}").alias(c) for c in columns))
-    numbered = dense_number(new, columns, key).df
-    return kept.union(numbered.select((F.col(key) + highest).alias(key), *columns, F.lit(True)))
+    known = replace_and_read(
+        previous.select(key, *columns, F.lit(False).alias("is_current"))
+        .union(stg.select(F.lit(None).cast("long"), *columns, F.lit(True)))
+        .groupBy(*columns).agg(F.max(key).alias(key), F.max("is_current").alias("is_current")),
+        run_dir(stg.sparkSession, "known_keys"))
+    highest = known.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    numbered = dense_number(known.where(F.col(key).isNull()).select(*columns), columns, key).df
+    return (known.where(F.col(key).isNotNull()).select(key, *columns, "is_current")
+            .union(numbered.select((F.col(key) + highest).alias(key), *columns, F.lit(True))))
 
 
 def refresh_keeping_keys(previous: Star, stg: DataFrame, root: str) -> dict[str, DataFrame]:

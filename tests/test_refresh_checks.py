@@ -8,8 +8,8 @@ import pytest
 from churnscope import jobs
 from churnscope.operators import audiences, drift, labels_check
 from churnscope.operators.cleaning import add_features, clean
-from churnscope.plans.lasting_keys import customers_with_facts, refresh_keeping_keys
-from churnscope.plans.star import build_star, stage
+from churnscope.plans.lasting_keys import customers_with_facts, extend_dimension, refresh_keeping_keys
+from churnscope.plans.star import CUSTOMER_COLUMNS, build_star, stage
 from churnscope.schemas import EXTRACT_COLUMNS, text_extract_schema
 from churnscope.sources.type_check import check_types
 from tests.conftest import extract_frame, extract_row
@@ -126,3 +126,10 @@ def test_keys_last_over_refreshes(spark, tmp_path):
     _, tables = refreshed(again, [*b, d], "back")  # combinations come back with their old keys
     assert star_rows(tables) == {b_male: (1, True, 2), b_null: (2, True, 2), key_d: (3, True, 1),
                                  new_a: (4, False, 0), new_c: (5, False, 0)}
+
+
+def test_old_and_present_keys_are_brought_together_once(spark, small_dir):
+    star = jobs.star(spark, small_dir)
+    extended = extend_dimension(star.dim_customer, star.stg, CUSTOMER_COLUMNS, "customer_key")
+    assert extended.inputFiles() and all("/known_keys-" in path for path in extended.inputFiles())
+    assert sorted(map(tuple, extended.drop("is_current").collect())) == sorted(map(tuple, star.dim_customer.collect()))
