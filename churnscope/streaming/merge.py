@@ -11,7 +11,7 @@ Per micro-batch:
 
 1. reduce the batch to each customer's latest event (``max_by``, combined
    map-side, so a hot customer costs one row per task);
-2. keep the events newer than what the table holds for that customer;
+2. leave out the events no newer than one that the table holds for that customer;
 3. rebuild only the buckets those customers live in: their old rows are
    removed (hot ids split off by ``skew_join``) and the cleaned new image, or
    a tombstone, is added;
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnscope.functions.money import rate_pct, total_charge_status
-from churnscope.operators.changes import latest_events
+from churnscope.operators.changes import EVENT_ORDER, latest_events
 from churnscope.operators.cleaning import silver_projection
 from churnscope.operators.joins import join_small, skew_join
 from churnscope.schemas import EXTRACT_COLUMNS, SILVER_COLUMNS
@@ -106,16 +106,14 @@ def merge_batch(batch: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) ->
     if n_latest == 0:
         return 0
     table = spark.read.parquet(path)
-    versions = (join_small(table.select("customer_id", AT, ID),
-                           latest.select(F.col("customerID").alias("customer_id")),
-                           "customer_id", "left_semi", n_latest)
-                .groupBy("customer_id").agg(F.max(F.struct(AT, ID)).alias("_v")))
-    event_v = F.struct(F.col("changed_at").alias(AT), F.col("change_id").alias(ID))
-    winners = replace_and_read(
-        join_small(latest, versions.withColumnRenamed("customer_id", "customerID"), "customerID", "left", n_latest)
-        .where(F.col("_v").isNull() | F.col("_v")[AT].isNull() | (event_v > F.col("_v"))).drop("_v"),
-        f"{folder}/winners")
-    n_winners = winners.count()
+    # Only events that the table already holds can be newer, never rows from silver.
+    held = table.where(F.col(AT).isNotNull()).select(F.col("customer_id").alias("customerID"), AT, ID)
+    stale = replace_and_read(
+        held.join(latest.select("customerID", *EVENT_ORDER), "customerID")
+        .where(F.struct(AT, ID) >= F.struct(*EVENT_ORDER)).select("customerID").distinct(), f"{folder}/stale")
+    n_stale = stale.count()
+    winners = join_small(latest, stale, "customerID", "left_anti", n_stale)
+    n_winners = n_latest - n_stale
     seen = [r[0] for r in latest.select(BUCKET).distinct().collect()]  # at most `buckets`
     if n_winners == 0:
         # A replay after a stop between the two writes: the table is new, its figures may not be.

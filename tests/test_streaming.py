@@ -62,6 +62,20 @@ def test_merge_stores_its_steps_as_tables_not_checkpoints(spark, small_dir):
     assert checkpoints() == before
 
 
+def test_merge_stores_whole_events_once_and_skips_stale_ones(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="merge-stale-")
+    merge.initialize(clean(jobs.extract(spark, small_dir)).silver, f"{root}/subscribers", buckets=4)
+    batch = spark.read.parquet(f"{small_dir}/subscriber_changes.parquet")
+    customers = batch.select("customerID").distinct().count()
+    merge.merge_batch(batch.where("customerID > '5'"), f"{root}/subscribers", buckets=4)
+    late = customers - batch.where("customerID > '5'").select("customerID").distinct().count()
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    assert merge.merge_batch(batch, f"{root}/subscribers", buckets=4) == late > 0
+    (steps,) = (f"{folder}/{name}" for name in set(os.listdir(folder)) - before if name.startswith("merge-"))
+    assert [name for name in os.listdir(steps) if "op" in spark.read.parquet(f"{steps}/{name}").columns] == ["latest"]
+
+
 def test_weekly_counts_resume_after_restart(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="weekly-test-")
     schema = _split_feed(spark, odd_dir, root, parts=2)
