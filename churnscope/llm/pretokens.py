@@ -1,8 +1,8 @@
 """Cutting text where no token crosses, so that each distinct piece is encoded once.
 
 A byte-pair tokenizer first splits text into pre-tokens and merges within them
-only. Both patterns below cut at a subset of those borders, next to white
-space, so the tokens of a text are the tokens of its pieces in order.
+only. The patterns below cut at a subset of those borders, next to white space
+or after letters, so the tokens of a text are the tokens of its pieces in order.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -20,6 +21,14 @@ from pyspark.sql import DataFrame, functions as F
 WORDS = re.compile(r"[\S\x1c-\x1f]+")
 SPACED_WORDS = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
 
+# Byte-level tokenizers also cut after letters, so a word is the same piece before any symbol.
+LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LETTERS_APART = re.compile(LETTERS.pattern + r"+(?![^\s\x00-@\[-`{-\x7f])|" + SPACED_WORDS.pattern)
+# The characters that stand for bytes in byte-level vocabularies: printable ones for themselves.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = {b: chr(b) for b in _PRINTABLE} | {
+    b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
@@ -38,6 +47,33 @@ def encode_each(path: str, pieces: list[str]) -> list[list[int]]:
     return [e.ids for e in encoded]
 
 
+@lru_cache(maxsize=4)
+def load_word_encoder(path: str):
+    """The tokenizer's merges alone, for lines of one word each; None if it does more than merge bytes.
+
+    Its own search for word borders and special tokens takes most of the time of a short text.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+    whole = load_tokenizer(path)
+    cut = whole.pre_tokenizer
+    if (whole.normalizer is not None or not isinstance(cut, pre_tokenizers.ByteLevel)
+            or cut.add_prefix_space or not cut.use_regex or whole.token_to_id(BYTE_CHARS[10]) is None):
+        return None
+    merges = Tokenizer(whole.model)
+    merges.pre_tokenizer = pre_tokenizers.Split(BYTE_CHARS[10], "isolated")
+    return merges
+
+
+def encode_words(path: str, words: list[str]) -> list[bytes]:
+    """Ids of each word as little-endian 32-bit integers; for words that match ``LETTERS`` only."""
+    encoder = load_word_encoder(path)
+    lines = "\n".join([*words, ""]).encode().decode("latin-1").translate(BYTE_CHARS)
+    ids = np.array(encoder.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
+    ends = (4 * np.flatnonzero(ids == encoder.token_to_id(BYTE_CHARS[10]))).tolist()
+    data = ids.tobytes()
+    return [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
+
+
 def piece_frequencies(texts: DataFrame, pattern: re.Pattern = WORDS,
                       flush: int = 400_000) -> DataFrame:
     """``piece, n``: how often each distinct piece occurs in all texts.

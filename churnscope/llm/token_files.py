@@ -10,13 +10,15 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from churnscope.llm.pretokens import SPACED_WORDS, encode_each, load_tokenizer
+from churnscope.llm.pretokens import (LETTERS, LETTERS_APART, SPACED_WORDS, encode_each, encode_words,
+                                      load_tokenizer, load_word_encoder)
 
 # Ids per word, by selector. The last one is the escape: an id of over 30 bits takes a word alone.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -92,22 +94,32 @@ class PieceIds:
     def __init__(self, tokenizer: str, limit: int = 1_000_000):
         self.tokenizer, self.limit = tokenizer, limit
         self.ids: dict[str, bytes] = {}
+        self.merges_only = load_word_encoder(tokenizer) is not None
+        self.pieces = LETTERS_APART if self.merges_only else SPACED_WORDS
         self.special = [t.content for t in
                         load_tokenizer(tokenizer).get_added_tokens_decoder().values()]
 
-    def of(self, text: str) -> bytes:
-        if any(s in text for s in self.special):  # these cut the text in other places
-            return np.array(encode_each(self.tokenizer, [text])[0], "<u4").tobytes()
-        pieces = SPACED_WORDS.findall(text)
-        ids = list(map(self.ids.get, pieces))
-        if None in ids:
-            if len(self.ids) > self.limit:
-                self.ids.clear()
-            new = [x for x in dict.fromkeys(pieces) if x not in self.ids]
-            for piece, found in zip(new, encode_each(self.tokenizer, new), strict=True):
+    def of_each(self, texts: list[str]) -> list[bytes]:
+        # Special tokens cut a text in other places, so it is encoded whole.
+        special = [any(s in text for s in self.special) for text in texts]
+        pieces = [[] if whole else self.pieces.findall(text) for text, whole in zip(texts, special, strict=True)]
+        if len(self.ids) > self.limit:
+            self.ids.clear()
+        self.learn(list(set(chain.from_iterable(pieces)).difference(self.ids)))
+        return [np.array(encode_each(self.tokenizer, [text])[0], "<u4").tobytes() if whole
+                else b"".join(map(self.ids.__getitem__, cut))
+                for text, cut, whole in zip(texts, pieces, special, strict=True)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode and remember pieces not known yet."""
+        words = list(filter(LETTERS.fullmatch, pieces)) if self.merges_only else []
+        for i in range(0, len(words), 200):  # the library is slower on longer lists
+            some = words[i:i + 200]
+            self.ids.update(zip(some, encode_words(self.tokenizer, some), strict=True))
+        if len(words) < len(pieces):
+            others = [x for x in pieces if x not in self.ids]
+            for piece, found in zip(others, encode_each(self.tokenizer, others), strict=True):
                 self.ids[piece] = np.array(found, "<u4").tobytes()
-            ids = map(self.ids.__getitem__, pieces)
-        return b"".join(ids)
 
 
 @lru_cache(maxsize=1)
@@ -116,6 +128,23 @@ def piece_ids(tokenizer: str) -> PieceIds:
     return PieceIds(tokenizer)
 
 
+def encoded(batches: Iterable[pa.RecordBatch], known: PieceIds,
+            chars: int = 500_000) -> Iterator[tuple[int | None, bytes]]:
+    """Each document's id and token ids; texts of about ``chars`` characters are encoded together."""
+    for batch in batches:
+        doc_ids: list = []
+        texts: list[str] = []
+        size = 0
+        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            doc_ids.append(doc_id.as_py())
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= chars:
+                yield from zip(doc_ids, known.of_each(texts), strict=True)
+                doc_ids, texts, size = [], [], 0
+        yield from zip(doc_ids, known.of_each(texts), strict=True)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                       ids_per_row: int = 250_000) -> None:
     """Encode every text and write the packed ids to ``path`` in ascending ``doc_id`` order.
@@ -143,14 +172,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                 names=["part", "start_in_part", "doc_ids", "n_tokens", "words", "block_words"])
 
         size = 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                doc_ids.append(doc_id.as_py())
-                ids.append(known.of(text.as_py() or "") + end)
-                size += len(ids[-1]) // 4
-                if size >= ids_per_row:
-                    yield packed()
-                    start, size, doc_ids, ids = start + size, 0, [], []
+        for doc_id, found in encoded(batches, known):
+            doc_ids.append(doc_id)
+            ids.append(found + end)
+            size += len(ids[-1]) // 4
+            if size >= ids_per_row:
+                yield packed()
+                start, size, doc_ids, ids = start + size, 0, [], []
         if ids:
             yield packed()
 

@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from churnscope.llm import token_files
 from churnscope.llm.lexicon_bpe import Lexicon, compile_lexicon, encode_documents
+from churnscope.llm.pretokens import encode_words, load_tokenizer
 from churnscope.llm.token_counts import count_tokens
-from churnscope.llm.token_files import pack, read_token_files, unpack, write_token_files
+from churnscope.llm.token_files import PieceIds, pack, read_token_files, unpack, write_token_files
 from tests.llm.conftest import reference_ids
 
 
@@ -47,6 +49,24 @@ def test_token_files_hold_documents_in_order(spark, odd_docs, empty_docs, byte_t
     assert read_token_files(spark, f"{tmp_path}/e").count() == 0
 
 
+@settings(deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from("abzÉß×÷ªд½²\u0301 '.,&-_1\n\t\x1c\x85\u3000語") | st.characters(codec="utf-8"))))
+def test_remembered_pieces_equal_the_library(byte_tokenizer, texts):
+    texts += ["it's we'LL don't", "naïve,Straße.", "xд x1 x\u0301 x½", "a<|endoftext|>b"]
+    known = PieceIds(byte_tokenizer, limit=5)
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in known.of_each(texts)] == [
+            e.ids for e in load_tokenizer(byte_tokenizer).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_word_is_encoded_once_whatever_symbol_follows(byte_tokenizer, monkeypatch):
+    seen = []
+    monkeypatch.setattr(token_files, "encode_words",
+                        lambda path, words: seen.extend(words) or encode_words(path, words))
+    PieceIds(byte_tokenizer).of_each(["so zwirbel, zwirbel. zwirbel", "a zwirbel!"])
+    assert seen.count(" zwirbel") == 1 and not any("zwirbel" in x and x != " zwirbel" for x in seen)
+
+
 @pytest.mark.parametrize("words", [2, 1000])
 def test_encoding_and_decoding_equal_the_library(odd_docs, empty_docs, word_tokenizer, words):
     from tokenizers import Tokenizer
