@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnscope import jobs
@@ -30,6 +31,17 @@ def test_model_trains_on_small_pieces(spark, odd_dir, monkeypatch, tmp_path):
     assert len(pieces) >= 5 and max(r["count"] for r in pieces) <= 100
 
 
+def test_scores_equal_the_model_without_building_vectors(spark, odd_dir):
+    gold = jobs.gold_rows(spark, odd_dir)
+    fitted = model.train(gold.where("contract <> 'One year'"))  # leaves a label the model has not seen
+    prepared = model._prepared(gold)
+    both = fitted.transform(prepared).select(
+        vector_to_array("probability")[1].alias("p"), F.col("prediction").cast("int").alias("c"),
+        (1 / (1 + F.exp(-model.margin(fitted)))).alias("p2"), (model.margin(fitted) > 0).cast("int").alias("c2"))
+    assert both.count() == both.where("abs(p - p2) < 1e-12 and c = c2").count() > 0
+    assert "UDF" not in model.score(fitted, gold)._jdf.queryExecution().toString()
+
+
 def test_approx_customers_within_two_percent(spark, odd_dir):
     silver = jobs.silver_rows(spark, odd_dir)
     exact = {r[0]: r[1] for r in silver.groupBy("contract").agg(F.count_distinct("customer_id")).collect()}
