audience_overlap: build a range's bitmaps side by side instead of sorting every value

Symptom: audience_overlap spilled while it built its index; a task held up to 470 MB.
Evidence: over ten times sf0.1, one stage turned each row into 17 and sorted them all by value. Whole rows were also shuffled three times, twice only to drop equal ones, which change no bitmap. Each task of the join held customers of all ranges, so the number of part-filled bitmaps grew with tasks times ranges.
Fix: one aggregation by range builds the bitmaps of all labels in use, so each row is sorted once. Equal rows are no longer dropped first. Customers are numbered in the order in which the join deals them out, so a range's bitmaps come from one or two tasks. Listing the labels takes one more scan.
Effect: at 1 GB of input CPU 1652 -> 992 s, shuffle 9.90 -> 3.35 GB, spill 0.58 -> 0.00 GB, read 1.67 -> 1.78 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1141 -> 503 MB; at 6 GB of input CPU 9206 -> 4071 s, shuffle 62.23 -> 20.01 GB, spill 49.44 -> 0.00 GB, read 10.00 -> 10.66 GB, longest task 76 -> 26 s, peak JVM execution memory of a task 1409 -> 604 MB; with hot keys, at 1 GB of input CPU 1705 -> 976 s, shuffle 9.90 -> 3.35 GB, spill 0.58 -> 0.00 GB, read 1.67 -> 1.78 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 1141 -> 503 MB.

@@ -23,15 +23,28 @@ def audience_index(gold: DataFrame, attributes: Sequence[str] = CATEGORICAL_ATTR
     """``attribute, value, range, customers``: bitmaps of the customers that meet each condition.
 
     A customer meets a condition if one of their rows does. Null is no value.
+
+    All bitmaps of a range are built side by side from whole rows, so a task sorts each
+    row once, not once for every attribute. Customers are numbered in the order in which
+    the join deals them out, so a range's bitmaps come from one or two of its tasks.
     """
-    rows = gold.select("customer_id", *attributes).distinct()
-    numbers = dense_number(rows.select("customer_id").distinct(), ["customer_id"], "number").df
-    conditions = F.explode(F.array(*(F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
-                                     for a in attributes)))
-    return (skew_join(rows, numbers, "customer_id").select("number", conditions.alias("c"))
-            .where("c.value is not null")
-            .groupBy("c.attribute", "c.value", F.bitmap_bucket_number("number").alias("range"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("customers")))
+    rows = gold.select("customer_id", *(F.col(a).cast("string").alias(a) for a in attributes))
+    labels = F.explode(F.array(*(F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes)))
+    used = rows.select(labels.alias("c")).select("c.*").where("value is not null").distinct()
+    # One row a label. Without any, a condition that nobody meets stands for them.
+    conditions = sorted(map(tuple, used.collect())) or [(attributes[0], "")]
+    tasks = int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = dense_number(rows.select("customer_id").distinct(),
+                           [F.pmod(F.hash("customer_id"), F.lit(tasks)), F.col("customer_id")], "number").df
+    position = F.bitmap_bit_position("number")
+    ranges = (skew_join(rows, numbers, "customer_id")
+              .groupBy(F.bitmap_bucket_number("number").alias("range"))
+              .agg(*(F.bitmap_construct_agg(F.when(F.col(a) == v, position)).alias(f"met_{i}")
+                     for i, (a, v) in enumerate(conditions))))
+    bitmaps = F.explode(F.array(*(F.struct(F.lit(a).alias("attribute"), F.lit(v).alias("value"), "range",
+                                           F.col(f"met_{i}").alias("customers"))
+                                  for i, (a, v) in enumerate(conditions))))
+    return ranges.select(bitmaps.alias("b")).select("b.*").where(F.bitmap_count("customers") > 0)
 
 
 def audience_size(index: DataFrame, every: Sequence[Sequence[tuple[str, str]]]) -> int:

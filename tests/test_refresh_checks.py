@@ -97,6 +97,18 @@ def test_audiences_equal_sets_of_customers(spark, odd_dir):
     assert audiences.audience_size(index, [[("gender", "unknown")]]) == 0
 
 
+def test_audience_index_of_odd_rows_sorts_rows_not_single_values(spark):
+    rows = [("a", "x", None), ("a", "x", None), ("a", "y", "1"), ("b", None, None), ("c", "x", "1"), (None, "z", "2")]
+    gold = spark.createDataFrame(rows, "customer_id string, colour string, size string")
+    index = audiences.audience_index(gold, ["colour", "size"])
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("bitmap_construct_agg")  # values are set apart after the bitmaps
+    sizes = {(r.attribute, r.value): r.n for r in index.selectExpr("*", "bitmap_count(customers) n").collect()}
+    assert sizes == {("colour", "x"): 2, ("colour", "y"): 1, ("size", "1"): 2}
+    nobody = audiences.audience_index(gold.where("false"), ["colour", "size"])
+    assert nobody.columns == index.columns and nobody.count() == 0
+
+
 def test_keys_last_over_refreshes(spark, tmp_path):
     def star_rows(tables):
         return {tuple(r)[1:6]: (r.customer_key, r.is_current, r.fact_rows)
