@@ -8,6 +8,7 @@ import pytest
 from churnscope import jobs
 from churnscope.operators import audiences, drift, labels_check
 from churnscope.operators.cleaning import add_features, clean
+from churnscope.plans import lasting_keys
 from churnscope.plans.lasting_keys import customers_with_facts, extend_dimension, refresh_keeping_keys
 from churnscope.plans.star import CUSTOMER_COLUMNS, build_star, stage
 from churnscope.schemas import EXTRACT_COLUMNS, text_extract_schema
@@ -145,3 +146,26 @@ def test_old_and_present_keys_are_brought_together_once(spark, small_dir):
     extended = extend_dimension(star.dim_customer, star.stg, CUSTOMER_COLUMNS, "customer_key")
     assert extended.inputFiles() and all("/known_keys-" in path for path in extended.inputFiles())
     assert sorted(map(tuple, extended.drop("is_current").collect())) == sorted(map(tuple, star.dim_customer.collect()))
+
+
+def test_small_dimensions_are_extended_from_few_rows(spark, tmp_path, monkeypatch):
+    given = {}
+
+    def extend(previous, stg, columns, key):
+        given[key] = stg.count()
+        return extend_dimension(previous, stg, columns, key)
+
+    monkeypatch.setattr(lasting_keys, "extend_dimension", extend)
+    rows = [extract_row(customerID=c, Contract=k) for c in "abc" for k in ("One year", None)]
+    stg = stage(gold_of(spark, rows))
+    tables = refresh_keeping_keys(build_star(stg), stg, str(tmp_path / "star"))
+    assert given == {"customer_key": 6, "contract_key": 2, "payment_key": 2}
+    assert {(r.contract, r.contract_key) for r in tables["dim_contract"].collect()} == {("One year", 1), (None, 2)}
+
+
+def test_first_keys_start_at_one_and_no_rows_give_none(spark):
+    stg = stage(gold_of(spark, [extract_row(), extract_row(Contract=None)]))
+    none = stg.where("false").selectExpr("1L contract_key", "contract")
+    keys = extend_dimension(none, stg, ["contract"], "contract_key").collect()
+    assert {tuple(r) for r in keys} == {(1, "Month-to-month", True), (2, None, True)}
+    assert extend_dimension(none, stg.where("false"), ["contract"], "contract_key").count() == 0
